@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-# Wire formats: the raw topic's event time, and the alert topic's window end.
-WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
+# Alert window ends are written as "yyyy-MM-dd HH:mm:ss", no zone.
 ALERT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # An accepted event time on the wire: ISO-8601 date and time with 'T', an
@@ -56,13 +55,20 @@ def parse_wire_time(text: Column) -> Column:
 
 
 def format_wire_time(col: Column) -> Column:
-    """Event time as wire text: ISO-8601 with milliseconds and no zone."""
-    return F.date_format(col, WIRE_TIME_FORMAT)
+    """Event time as wire text: ``yyyy-MM-ddTHH:mm:ss.SSS``, no zone.
+
+    Built from the zone-less text of the timestamp, so no session time zone
+    (and no daylight-saving gap) can shift it.
+    """
+    text = col.cast("timestamp_ntz").cast("string")
+    millis = F.rpad(F.substring(F.regexp_extract(text, r"\.([0-9]+)$", 1), 1, 3), 3, "0")
+    return F.when(col.isNotNull(), F.concat(
+        F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), millis))
 
 
 def format_alert_time(col: Column) -> Column:
-    """Window end as alert text: ``yyyy-MM-dd HH:mm:ss`` with no zone."""
-    return F.date_format(col, ALERT_TIME_FORMAT)
+    """Window end as alert text: ``yyyy-MM-dd HH:mm:ss``, no zone."""
+    return F.substring(col.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 _UNIT_MICROS = {
