@@ -20,8 +20,16 @@ WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 
 
 def ntz_micros(col: Column) -> Column:
-    """Microseconds since the epoch of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), col)
+    """Microseconds since the epoch of a zone-less timestamp.
+
+    Built from the date and the time of day, which a zone-less value carries
+    as they are; ``timestampdiff`` would read the value in the session time
+    zone and be off by an hour on daylight-saving days.
+    """
+    days = F.unix_date(col.cast("date")).cast("bigint")
+    minutes = (F.hour(col) * 60 + F.minute(col)).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), col)
+    return days * 86_400_000_000 + minutes * 60_000_000 + (seconds * 1_000_000).cast("bigint")
 
 
 def micros_to_ntz(micros: Column) -> Column:
@@ -41,17 +49,19 @@ def instant_to_ntz(col: Column) -> Column:
 
 def truncate_to_millis(col: Column) -> Column:
     """Drop sub-millisecond digits of a zone-less timestamp."""
-    return F.timestamp_add("MICROSECOND", -F.pmod(ntz_micros(col), F.lit(1000)), col)
+    sub_millis = (F.date_part(F.lit("SECOND"), col) * 1_000_000 % 1_000).cast("bigint")
+    return F.timestamp_add("MICROSECOND", -sub_millis, col)
 
 
 def parse_wire_time(text: Column) -> Column:
     """Event time from its wire text, or NULL when the text is not accepted.
 
     Only ``yyyy-MM-ddTHH:mm:ss[.f{1,9}]`` without a zone is accepted; it is
-    read as UTC and truncated to milliseconds. Invalid dates give NULL.
+    read as UTC and truncated to milliseconds by keeping at most three
+    fraction digits of the validated text. Invalid dates give NULL.
     """
     accepted = text.rlike(WIRE_TIME_PATTERN)
-    return F.when(accepted, truncate_to_millis(text.try_cast("timestamp_ntz")))
+    return F.when(accepted, F.substring(text, 1, 23).try_cast("timestamp_ntz"))
 
 
 def format_wire_time(col: Column) -> Column:

@@ -11,7 +11,7 @@ from paystream.operators.windows import failure_alerts, failure_rates, window_me
 from paystream.schemas import MESSAGE_SCHEMA
 from paystream.session import work_folder
 from paystream.sources.store import ParquetTable, append_metrics, ensure_metrics_table, read_metrics
-from paystream.sources.tables import MESSAGES, read_table
+from paystream.sources.tables import MESSAGES, read_table, spread_small_input
 from paystream.sources.topics import FolderTopic, publish
 from paystream.sources.wire import (
     ALERT_TOPIC, alert_messages, decode_payments, decode_with_source, rejected_messages,
@@ -20,7 +20,8 @@ from paystream.streaming.sinks import print_debug_rows
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, MESSAGES)
+    """The landed raw records, spread over the cluster before decoding."""
+    return spread_small_input(read_table(spark, folder, MESSAGES))
 
 
 def decode_payments_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,3 +57,18 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  schema: StructType | None = None) -> DataFrame:
     """A landed table read as a stream with its declared schema."""
     return stream_parquet(spark, table_path(folder, name), schema or SCHEMAS[name])
+
+
+def spread_small_input(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input that arrives in fewer tasks than the cluster runs.
+
+    A few large files with one row group each are read by one task apiece,
+    which would leave CPU-heavy work such as JSON decoding on a handful of
+    cores. Such inputs are repartitioned round-robin first; inputs that
+    already have enough splits, the normal case for a large table, are left
+    as they are and cost no shuffle.
+    """
+    target = min_partitions or frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= target:
+        return frame
+    return frame.repartition(target)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from paystream.functions.codec import (
     alert_json, decode_amount, payment_json, utf8_bytes, valid_json_object_text,
@@ -28,24 +29,33 @@ _KEPT = "__kept"
 
 
 def _with_decoded(messages: DataFrame, value_col: str) -> DataFrame:
+    """Every record with the six decoded columns and a keep flag.
+
+    The JSON value is parsed once per record. The parsed struct is expanded
+    with ``inline`` so it becomes the output of a generator: a filter on the
+    decoded columns then stays above the parse instead of being pushed below
+    it with a second copy of ``from_json``.
+    """
     raw = F.col(value_col)
-    parsed = F.when(valid_json_object_text(raw),
-                    F.from_json(raw.cast("string"), WIRE_VALUE_SCHEMA))
-    out = messages.withColumn(_PARSED, parsed)
+    text = F.when(valid_json_object_text(raw), raw.cast("string"))
+    wire_fields = [f"{_PARSED}_{f.name}" for f in WIRE_VALUE_SCHEMA.fields]
+    wire_schema = StructType([StructField(n, f.dataType) for n, f in zip(wire_fields, WIRE_VALUE_SCHEMA.fields)])
+    parsed = F.from_json(text, WIRE_VALUE_SCHEMA).cast(wire_schema)
+    expanded = messages.select("*", F.inline(F.array(parsed)))
 
     def field(name: str):
-        return F.col(f"{_PARSED}.{name}")
+        return F.col(f"{_PARSED}_{name}")
 
-    event_time = parse_wire_time(field("event_time"))
-    return out.select(
-        "*",
+    decoded = expanded.select(
+        *[F.col(c) for c in messages.columns],
         field("payment_id").alias("payment_id"),
         field("bank_code").alias("bank_code"),
         decode_amount(field("amount")).alias("amount"),
         field("payment_type").alias("payment_type"),
         field("status").alias("status"),
-        event_time.alias("event_time"),
-    ).withColumn(_KEPT, F.col("event_time").isNotNull()).drop(_PARSED)
+        parse_wire_time(field("event_time")).alias("event_time"),
+    )
+    return decoded.withColumn(_KEPT, F.col("event_time").isNotNull())
 
 
 def decode_with_source(messages: DataFrame, value_col: str = "msg_value",
