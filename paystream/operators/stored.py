@@ -59,9 +59,10 @@ def merge_metrics(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     copies. NULL bank codes match each other. Running it again with the same
     fresh rows gives the same table.
 
-    Implemented as a null-safe left anti join plus a union: both sides are
-    shuffled once on the window key, and a bank that dominates the traffic is
-    still spread over its many windows.
+    A null-safe left anti join on the window key plus a union. When the key
+    set is small Spark broadcasts it; otherwise both sides shuffle once on
+    the key, and AQE splits a key that replays have made hot. ``fresh`` is
+    read twice (keys and rows), so callers pass it materialized.
     """
     fresh_rows = fresh.select(*METRICS_COLUMNS)
     keys = fresh_rows.select(*[F.col(k).alias(f"__{k}") for k in WINDOW_KEY]).distinct()

@@ -9,7 +9,7 @@ row per task and window, not its raw payments.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -93,6 +93,37 @@ def bank_alert_summary(metrics: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataF
     ))
 
 
+def outage_episodes(metrics: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFrame:
+    """Runs of back-to-back alerting windows per bank, one row per run.
+
+    Two alerting windows belong to one episode when the first ends where the
+    second starts. Each episode reports its span, the number of windows,
+    failed and decided payments, and the worst window's failure rate.
+
+    Only alerting windows are ordered per bank, one row per window, so a
+    bank's partition is bounded by the time span divided by the window
+    length, however many payments it carries.
+    """
+    failed, success = F.col("failed_count"), F.col("success_count")
+    alerting = (metrics.where(above_threshold(failed, success, threshold))
+                .select("bank_code", "window_start", "window_end", "failed_count", "success_count",
+                        failure_rate(failed, success).alias("failure_rate")))
+    order = Window.partitionBy("bank_code").orderBy("window_start")
+    previous_end = F.lag("window_end").over(order)
+    opens = F.when(previous_end.isNull() | (previous_end != F.col("window_start")), 1).otherwise(0)
+    numbered = (alerting.withColumn("__opens", opens)
+                .withColumn("__episode", F.sum("__opens").over(
+                    order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return numbered.groupBy("bank_code", "__episode").agg(
+        F.min("window_start").alias("episode_start"),
+        F.max("window_end").alias("episode_end"),
+        F.count(F.lit(1)).alias("windows"),
+        F.sum("failed_count").alias("failed_count"),
+        F.sum(failed + success).alias("decided_count"),
+        F.max("failure_rate").alias("max_failure_rate"),
+    ).drop("__episode")
+
+
 def register_metrics_view(payments: DataFrame, size: str = DEFAULT_WINDOW,
                           name: str = VIEW_NAME) -> DataFrame:
     """Define the window metrics as a temporary SQL view for SQL consumers.

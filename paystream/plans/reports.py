@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paystream.functions.rates import DEFAULT_THRESHOLD
 from paystream.operators.windows import (
-    DEFAULT_WINDOW, bank_alert_summary, failure_alerts, failure_rates,
+    DEFAULT_WINDOW, bank_alert_summary, failure_alerts, failure_rates, outage_episodes,
     register_metrics_view, window_metrics,
 )
 from paystream.schemas import ALERT_SCHEMA
@@ -67,6 +67,11 @@ def bank_alert_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return bank_alert_summary(window_metrics(payments(spark, folder)))
 
 
+def bank_outage_episodes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bank, consecutive alerting 10-second windows merged into episodes."""
+    return outage_episodes(window_metrics(payments(spark, folder)))
+
+
 def parse_alert_records(records: DataFrame) -> DataFrame:
     """Alert-topic records with the alert's bank and window end read back."""
     text = F.col("msg_value").cast("string")
@@ -188,3 +193,27 @@ SELECT bank_code,
        MAX(window_end) FILTER (WHERE s + f > 0 AND f * 20 > s + f) AS last_alert_end
 FROM m GROUP BY bank_code
 """
+
+BANK_OUTAGE_EPISODES_SQL = """
+-- Runs of back-to-back alerting 10-second windows per bank.
+WITH m AS (
+  SELECT bank_code, w,
+         COUNT(*) FILTER (WHERE status = 'SUCCESS') AS s,
+         COUNT(*) FILTER (WHERE status = 'FAILED') AS f
+  FROM (SELECT *, epoch_us(event_time) - ((epoch_us(event_time) % 10000000) + 10000000) % 10000000 AS w
+        FROM payments WHERE event_time IS NOT NULL)
+  GROUP BY bank_code, w),
+a AS (SELECT * FROM m WHERE s + f > 0 AND f * 20 > s + f),
+n AS (
+  SELECT *, SUM(CASE WHEN prev IS NULL OR prev + 10000000 <> w THEN 1 ELSE 0 END)
+              OVER (PARTITION BY bank_code ORDER BY w ROWS UNBOUNDED PRECEDING) AS episode
+  FROM (SELECT *, LAG(w) OVER (PARTITION BY bank_code ORDER BY w) AS prev FROM a))
+SELECT bank_code,
+       make_timestamp(MIN(w)) AS episode_start,
+       make_timestamp(MAX(w) + 10000000) AS episode_end,
+       CAST(COUNT(*) AS BIGINT) AS windows,
+       CAST(SUM(f) AS BIGINT) AS failed_count,
+       CAST(SUM(f + s) AS BIGINT) AS decided_count,
+       MAX(CAST(f AS DOUBLE) / (f + s)) AS max_failure_rate
+FROM n GROUP BY bank_code, episode
+"""

@@ -66,9 +66,16 @@ def stored_metrics_distinct_job(spark: SparkSession, folder: str, target=None) -
 
 
 def metrics_merge_upsert_job(spark: SparkSession, folder: str, target=None) -> DataFrame:
-    """Upsert fresh 10-second window metrics of the payments into the store."""
+    """Upsert fresh 10-second window metrics of the payments into the store.
+
+    The fresh metrics are written once to a work table, so the payments are
+    scanned and aggregated once although the merge reads them twice.
+    """
     target = target or ParquetTable(work_folder(spark, "metrics-merged"))
-    merged = merge_metrics(stored(spark, folder), window_metrics(payments(spark, folder)))
+    fresh_path = work_folder(spark, "metrics-fresh")
+    window_metrics(payments(spark, folder)).write.parquet(fresh_path)
+    fresh = read_metrics(spark, ParquetTable(fresh_path))
+    merged = merge_metrics(stored(spark, folder), fresh)
     replace_metrics(spark, merged, target)
     return read_metrics(spark, target)
 

@@ -20,6 +20,7 @@ CASES = [
     (reports.failure_alerts_job, reports.FAILURE_ALERTS_10S_SQL),
     (reports.failure_alerts_1min_job, reports.FAILURE_ALERTS_1MIN_SQL),
     (reports.bank_alert_summary_job, reports.BANK_ALERT_SUMMARY_SQL),
+    (reports.bank_outage_episodes_job, reports.BANK_OUTAGE_EPISODES_SQL),
     (raw.decode_payments_job, raw.DECODED_PAYMENTS_SQL),
     (raw.rejected_messages_job, raw.REJECTED_RECORDS_SQL),
     (raw.decode_quality_by_partition_job, raw.DECODE_QUALITY_BY_PARTITION_SQL),

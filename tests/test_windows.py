@@ -9,7 +9,8 @@ import pytest
 from conftest import rows_of, ts
 
 from paystream.operators.windows import (
-    bank_alert_summary, failure_alerts, failure_rates, register_metrics_view, window_metrics,
+    bank_alert_summary, failure_alerts, failure_rates, outage_episodes, register_metrics_view,
+    window_metrics,
 )
 from paystream.schemas import PAYMENT_SCHEMA
 from paystream.sources.wire import alert_messages
@@ -153,3 +154,18 @@ def test_view_serves_sql_consumers(spark):
     alerts = spark.sql("SELECT bank_code FROM payment_aggregates "
                        "WHERE failed_count * 20 > failed_count + success_count")
     assert {r.bank_code for r in alerts.collect()} == {"ICICI", "AXIS"}
+
+
+def test_outage_episodes_join_back_to_back_windows(spark):
+    rows = []
+    for second, failed in [("01", 1), ("11", 2), ("21", 1), ("41", 1)]:
+        rows += [("p", "B", 1.0, "IMPS", "FAILED", at(second))] * failed
+        rows += [("p", "B", 1.0, "IMPS", "SUCCESS", at(second))]
+    rows += [("p", None, 1.0, "IMPS", "FAILED", at("05"))]
+    rows += [("p", "C", 1.0, "IMPS", "SUCCESS", at("15"))] * 30
+    episodes = {tuple(r) for r in outage_episodes(window_metrics(spark.createDataFrame(rows, PAYMENT_SCHEMA))).collect()}
+    assert episodes == {
+        ("B", at("00"), at("30"), 3, 4, 7, 2 / 3),
+        ("B", at("40"), at("50"), 1, 1, 2, 0.5),
+        (None, at("00"), at("10"), 1, 1, 1, 1.0),
+    }
