@@ -14,7 +14,7 @@ from paystream.plans.reports import alerts_from_records
 from paystream.schemas import DEBUG_SCHEMA
 from paystream.session import work_folder
 from paystream.sources.store import ParquetTable, ensure_metrics_table, read_metrics
-from paystream.sources.tables import MESSAGES, PAYMENTS, stream_table
+from paystream.sources.tables import MESSAGES, PAYMENTS, read_table, stream_table
 from paystream.sources.topics import FolderTopic, publish, read_records, stream_messages
 from paystream.sources.wire import ALERT_TOPIC, RAW_TOPIC, encode_payments
 from paystream.operators.stored import row_count
@@ -28,6 +28,21 @@ from paystream.streaming.sinks import AlertSink, DebugSink, MetricsSink
 ONE_MINUTE = StreamSettings(window="1 minute")
 
 
+def landed_records_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed raw records as a stream, spread when the table is under-split.
+
+    A file stream reads one task per Parquet split. When the landed table has
+    fewer splits than the cluster runs (a few large single-row-group files),
+    each micro-batch is spread round-robin before its records are decoded;
+    a table with enough splits is streamed as it is.
+    """
+    stream = stream_table(spark, folder, MESSAGES)
+    target = spark.sparkContext.defaultParallelism
+    if read_table(spark, folder, MESSAGES).rdd.getNumPartitions() >= target:
+        return stream
+    return stream.repartition(target)
+
+
 def _metrics_stream_of_payments(spark: SparkSession, folder: str,
                                 settings: StreamSettings = StreamSettings()) -> DataFrame:
     store = ParquetTable(work_folder(spark, "stream-metrics"))
@@ -85,7 +100,7 @@ def payment_stream_job(spark: SparkSession, folder: str, store=None, alerts_topi
     store = store or ParquetTable(work_folder(spark, "stream-metrics"))
     alerts_topic = alerts_topic or FolderTopic(work_folder(spark, "stream-alerts"), ALERT_TOPIC)
     ensure_metrics_table(spark, store)
-    run_three_sinks(spark, stream_table(spark, folder, MESSAGES),
+    run_three_sinks(spark, landed_records_stream(spark, folder),
                     checkpoint or work_folder(spark, "stream-checkpoint"), store, alerts_topic)
     return read_metrics(spark, store)
 
@@ -96,7 +111,7 @@ def payment_stream_fanout_job(spark: SparkSession, folder: str) -> DataFrame:
     alerts_topic = FolderTopic(work_folder(spark, "fanout-alerts"), ALERT_TOPIC)
     ensure_metrics_table(spark, store)
     printed = spark.sparkContext.accumulator(0)
-    run_three_sinks(spark, stream_table(spark, folder, MESSAGES),
+    run_three_sinks(spark, landed_records_stream(spark, folder),
                     work_folder(spark, "fanout-checkpoint"), store, alerts_topic, printed)
     metrics_rows = read_metrics(spark, store).count()
     alert_rows = read_records(spark, alerts_topic).count()
@@ -112,7 +127,7 @@ def metrics_folder_sink_job(spark: SparkSession, folder: str) -> DataFrame:
     holds each window once.
     """
     out = ParquetTable(work_folder(spark, "metrics-folder"))
-    records = stream_table(spark, folder, MESSAGES)
+    records = landed_records_stream(spark, folder)
     run_until_done(start_payment_stream(records, [MetricsSink(out)],
                                         work_folder(spark, "folder-checkpoint")))
     return read_metrics(spark, out)
