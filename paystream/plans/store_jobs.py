@@ -1,9 +1,9 @@
 """Jobs over the stored metrics table (``payment_metrics``).
 
 The table given in the folder is treated as read-only input. Jobs that
-rewrite the store (deduplication, merge) write the new content to a target
-table, by default a new folder under the checkpoint root, and return it read
-back; pointing ``target`` at the store itself replaces it in place.
+rewrite the store (deduplication, merge) write the new content as a new
+metrics table, by default a new folder under the checkpoint root (or a JDBC
+table, which is truncated and refilled), and return it read back.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from paystream.operators.windows import window_metrics
 from paystream.plans.reports import payments
 from paystream.session import work_folder
 from paystream.sources.store import (
-    ParquetTable, append_metrics, ensure_metrics_table, read_metrics, replace_metrics,
+    ParquetTable, append_metrics, ensure_metrics_table, read_metrics, write_metrics_table,
 )
 from paystream.sources.tables import METRICS, table_path
 
@@ -59,9 +59,9 @@ def metrics_table_init_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_metrics_distinct_job(spark: SparkSession, folder: str, target=None) -> DataFrame:
-    """Write the store back without exact repeats; return the rewritten table."""
+    """Write the store without exact repeats as the metrics table; read it back."""
     target = target or ParquetTable(work_folder(spark, "metrics-distinct"))
-    replace_metrics(spark, distinct_metrics(stored(spark, folder)), target)
+    write_metrics_table(spark, distinct_metrics(stored(spark, folder)), target)
     return read_metrics(spark, target)
 
 
@@ -76,7 +76,7 @@ def metrics_merge_upsert_job(spark: SparkSession, folder: str, target=None) -> D
     window_metrics(payments(spark, folder)).write.parquet(fresh_path)
     fresh = read_metrics(spark, ParquetTable(fresh_path))
     merged = merge_metrics(stored(spark, folder), fresh)
-    replace_metrics(spark, merged, target)
+    write_metrics_table(spark, merged, target)
     return read_metrics(spark, target)
 
 

@@ -5,13 +5,14 @@ Two kinds of table are supported:
 * ``JdbcTable``: a relational table (PostgreSQL in production) reached with
   Spark's JDBC source; appends are at-least-once, so readers that need one
   row per window deduplicate on (bank_code, window_start, window_end).
-* ``ParquetTable``: a folder of Parquet files on shared storage. Appends add
-  files; a write tagged with a micro-batch id goes to its own sub-folder and
-  replaces that sub-folder when the batch is replayed, so stream output lands
-  exactly once.
+* ``ParquetTable``: a folder of Parquet files on shared storage. Every
+  append is its own committed sub-folder (see ``folders``); an append tagged
+  with a micro-batch id is skipped when that batch already landed, so stream
+  output lands exactly once. Nothing in the folder is ever deleted.
 
 Both are created empty with the six metrics columns and no key when absent,
-and an existing table is never touched by that step.
+and an existing table is never touched by that step. Rewriting the store
+(deduplication, merge) writes a new table.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from paystream.schemas import METRICS_COLUMNS, METRICS_SCHEMA
 from paystream.session import path_exists, work_folder
+from paystream.sources.folders import committed_paths, make_folder, read_folder, write_once
 
 
 @dataclass(frozen=True)
@@ -59,19 +61,16 @@ def ensure_metrics_table(spark: SparkSession, target) -> None:
     """
     if isinstance(target, ParquetTable):
         if not path_exists(spark, target.path):
-            _empty_metrics(spark).write.mode("ignore").parquet(target.path)
+            make_folder(spark, target.path)
         return
     _empty_metrics(spark).write.format("jdbc").options(**_jdbc_options(target)).mode("ignore").save()
 
 
 def append_metrics(metrics: DataFrame, target, batch_tag: str | None = None) -> None:
-    """Append metrics rows; a tagged Parquet write replaces its earlier self."""
+    """Append metrics rows; a tagged Parquet append lands once per tag."""
     frame = _metrics_columns(metrics)
     if isinstance(target, ParquetTable):
-        if batch_tag is None:
-            frame.write.mode("append").parquet(target.path)
-        else:
-            frame.write.mode("overwrite").parquet(f"{target.path.rstrip('/')}/batch-{batch_tag}")
+        write_once(frame, target.path, batch_tag)
         return
     (frame.write.format("jdbc").options(**_jdbc_options(target))
      .option("batchsize", str(target.write_batch_size)).mode("append").save())
@@ -84,9 +83,7 @@ def read_metrics(spark: SparkSession, target, partitions: dict | None = None) ->
     numPartitions) splits the scan across tasks.
     """
     if isinstance(target, ParquetTable):
-        frame = (spark.read.schema(METRICS_SCHEMA).option("recursiveFileLookup", "true")
-                 .parquet(target.path))
-        return frame.select(*METRICS_COLUMNS)
+        return read_folder(spark, target.path, METRICS_SCHEMA).select(*METRICS_COLUMNS)
     reader = (spark.read.format("jdbc").options(**_jdbc_options(target))
               .option("preferTimestampNTZ", "true"))
     for key, value in (partitions or {}).items():
@@ -94,19 +91,22 @@ def read_metrics(spark: SparkSession, target, partitions: dict | None = None) ->
     return _metrics_columns(reader.load())
 
 
-def replace_metrics(spark: SparkSession, metrics: DataFrame, target) -> None:
-    """Make ``metrics`` the table's whole content.
+def write_metrics_table(spark: SparkSession, metrics: DataFrame, target) -> None:
+    """Write ``metrics`` as the whole content of a new metrics table.
 
-    The new content may be computed from the table itself, so it is first
-    written to a staging folder under the checkpoint root; only then is the
-    table overwritten, from the staged copy.
+    A Parquet target must not hold data yet: rewriting the store produces a
+    new table next to the old one, which stays as it was. A JDBC target is
+    truncated and refilled in the database. The content may be computed from
+    the old table, so it is staged under the checkpoint root first.
     """
+    if isinstance(target, ParquetTable):
+        if committed_paths(spark, target.path):
+            raise ValueError(f"metrics table {target.path} already holds data; write to a new path")
+        write_once(_metrics_columns(metrics), target.path)
+        return
     staged_path = work_folder(spark, "metrics-staging")
     _metrics_columns(metrics).write.parquet(staged_path)
     staged = spark.read.schema(METRICS_SCHEMA).parquet(staged_path)
-    if isinstance(target, ParquetTable):
-        staged.write.mode("overwrite").parquet(target.path)
-        return
     (staged.write.format("jdbc").options(**_jdbc_options(target))
      .option("truncate", "true").option("batchsize", str(target.write_batch_size))
      .mode("overwrite").save())

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.schemas import MESSAGE_SCHEMA, TOPIC_RECORD_SCHEMA
-from paystream.session import path_exists
-from paystream.sources.tables import stream_parquet
+from paystream.sources.folders import read_folder, write_once
 
 # Producer settings of the payment publisher: wait for all in-sync replicas,
 # retry five times, linger 5 ms and batch up to 16,384 bytes per partition.
@@ -83,13 +82,15 @@ def _kafka_as_messages(frame: DataFrame) -> DataFrame:
 def stream_messages(spark: SparkSession, target, starting_offsets: str = "earliest") -> DataFrame:
     """Raw records of a topic as a stream, in the landed-message columns.
 
-    A folder topic is read as a file stream; its records have no partition,
-    offset or broker time, which stay NULL.
+    A folder topic is read as a file stream of the Parquet files published
+    under it; its records have no partition, offset or broker time, which
+    stay NULL.
     """
     if isinstance(target, KafkaTopic):
         reader = spark.readStream.format("kafka").options(**kafka_read_options(target, starting_offsets))
         return _kafka_as_messages(reader.load())
-    records = stream_parquet(spark, target.path, TOPIC_RECORD_SCHEMA)
+    records = (spark.readStream.schema(TOPIC_RECORD_SCHEMA)
+               .option("recursiveFileLookup", "true").parquet(target.path))
     return records.select(
         "topic",
         F.lit(None).cast("int").alias("kafka_partition"),
@@ -101,15 +102,12 @@ def stream_messages(spark: SparkSession, target, starting_offsets: str = "earlie
 
 def read_records(spark: SparkSession, target) -> DataFrame:
     """Everything published to a topic, as a batch: topic, msg_key, msg_value."""
-    if isinstance(target, FolderTopic) and not path_exists(spark, target.path):
-        return spark.createDataFrame([], TOPIC_RECORD_SCHEMA)
     if isinstance(target, KafkaTopic):
         frame = (spark.read.format("kafka")
                  .options(**kafka_read_options(target, "earliest"))
                  .option("endingOffsets", "latest").load())
         return frame.select("topic", F.col("key").alias("msg_key"), F.col("value").alias("msg_value"))
-    return (spark.read.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
-            .parquet(target.path).select("topic", "msg_key", "msg_value"))
+    return read_folder(spark, target.path, TOPIC_RECORD_SCHEMA).select("topic", "msg_key", "msg_value")
 
 
 def publish(records: DataFrame, target, batch_tag: str | None = None,
@@ -118,8 +116,9 @@ def publish(records: DataFrame, target, batch_tag: str | None = None,
 
     Values are sent as UTF-8 bytes. Kafka delivery is at-least-once: a task
     retried after a broker error may send a record twice. For a folder topic,
-    ``batch_tag`` names the write, and writing the same tag again replaces
-    it, so a replayed micro-batch publishes its records once.
+    each publish is a committed sub-folder, and a publish tagged with a
+    micro-batch id is skipped when that batch already landed, so a replayed
+    micro-batch publishes its records once.
     """
     frame = records.select(
         F.col("msg_key").cast("binary").alias("key"),
@@ -130,10 +129,7 @@ def publish(records: DataFrame, target, batch_tag: str | None = None,
         return
     out = frame.select(F.lit(target.topic).alias("topic"),
                        F.col("key").alias("msg_key"), F.col("value").alias("msg_value"))
-    if batch_tag is None:
-        out.write.mode("append").parquet(target.path)
-    else:
-        out.write.mode("overwrite").parquet(f"{target.path.rstrip('/')}/batch-{batch_tag}")
+    write_once(out, target.path, batch_tag)
 
 
 def read_messages_as_text(spark: SparkSession, target) -> DataFrame:

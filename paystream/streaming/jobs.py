@@ -123,8 +123,8 @@ def payment_stream_fanout_job(spark: SparkSession, folder: str) -> DataFrame:
 def metrics_folder_sink_job(spark: SparkSession, folder: str) -> DataFrame:
     """Closed windows streamed into a Parquet folder, one sub-folder per batch.
 
-    A replayed batch overwrites its own sub-folder, so the folder read back
-    holds each window once.
+    A replayed batch finds its sub-folder committed and writes nothing, so
+    the folder read back holds each window once.
     """
     out = ParquetTable(work_folder(spark, "metrics-folder"))
     records = landed_records_stream(spark, folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from conftest import rows_of, ts
 
 from paystream.operators.stored import (
@@ -9,7 +10,7 @@ from paystream.operators.stored import (
 )
 from paystream.schemas import METRICS_SCHEMA
 from paystream.sources.store import (
-    JdbcTable, ParquetTable, append_metrics, ensure_metrics_table, read_metrics, replace_metrics,
+    JdbcTable, ParquetTable, append_metrics, ensure_metrics_table, read_metrics, write_metrics_table,
 )
 
 W0, W10, W20 = ts("2026-03-02 00:00:00"), ts("2026-03-02 00:00:10"), ts("2026-03-02 00:00:20")
@@ -84,14 +85,28 @@ def test_merge_replaces_matching_windows(spark):
     assert rows_of(merge_metrics(merged, fresh)) == expected
 
 
-def test_replace_in_place(spark, tmp_path):
+def test_rewrite_goes_to_a_new_table(spark, tmp_path):
+    old = ParquetTable(str(tmp_path / "metrics"))
+    ensure_metrics_table(spark, old)
+    append_metrics(spark.createDataFrame(STORED, METRICS_SCHEMA), old)
+    new = ParquetTable(str(tmp_path / "metrics-distinct"))
+    write_metrics_table(spark, distinct_metrics(read_metrics(spark, old)), new)
+    assert read_metrics(spark, new).count() == 5
+    assert read_metrics(spark, old).count() == len(STORED)
+    with pytest.raises(ValueError):
+        write_metrics_table(spark, read_metrics(spark, old), new)
+
+
+def test_uncommitted_write_is_ignored_and_retried(spark, tmp_path):
     table = ParquetTable(str(tmp_path / "metrics"))
     ensure_metrics_table(spark, table)
-    append_metrics(spark.createDataFrame(STORED, METRICS_SCHEMA), table)
-    replace_metrics(spark, distinct_metrics(read_metrics(spark, table)), table)
-    assert read_metrics(spark, table).count() == 5
-    replace_metrics(spark, distinct_metrics(read_metrics(spark, table)), table)
-    assert read_metrics(spark, table).count() == 5
+    # A sub-folder left by a write that died before its commit, made up for the test.
+    (tmp_path / "metrics" / "batch-run-7").mkdir()
+    (tmp_path / "metrics" / "batch-run-7" / "part-0.parquet").write_bytes(b"not committed")
+    rows = spark.createDataFrame(STORED[:3], METRICS_SCHEMA)
+    append_metrics(rows, table, batch_tag="run-7")
+    append_metrics(rows, table, batch_tag="run-7")
+    assert rows_of(read_metrics(spark, table)) == rows_of(rows)
 
 
 def test_jdbc_target_options():
