@@ -95,23 +95,22 @@ def _prefix_watermarks(delay_micros: int):
     return scan
 
 
-def late_arrivals(decoded: DataFrame, size: str = "10 seconds", delay: str = "5 seconds",
-                  partitions: int | None = None) -> DataFrame:
-    """Kept records a continuously running stream would have dropped as late.
+def arrival_watermarks(decoded: DataFrame, size: str = "10 seconds", delay: str = "5 seconds",
+                       partitions: int | None = None) -> DataFrame:
+    """Every kept record position with the watermark a running stream had when it arrived.
 
     ``decoded`` holds kept rows with kafka_partition, kafka_offset,
     broker_time, bank_code and event_time. Arrival order is (broker_time,
-    kafka_partition, kafka_offset); copies landed twice share a position. A
-    record's watermark is the greatest event time among records strictly
-    before it, minus ``delay``; it is late when its window ends at or before
-    that watermark.
+    kafka_partition, kafka_offset); copies landed twice share a position and
+    give one row. A record's watermark is the greatest event time among
+    records strictly before it, minus ``delay``; NULL for the first record.
 
     The running maximum is a distributed prefix scan: records are range
     partitioned in arrival order and checkpointed; one small aggregate gives
     each partition's maximum, a window over those few rows gives each
-    partition the maximum of all partitions before it, and a per-partition
-    Pandas pass finishes the scan in order. No task ever holds more than one
-    range partition.
+    partition the maximum of all partitions before it (broadcast: one row per
+    partition), and a per-partition Pandas pass finishes the scan in order.
+    No task ever holds more than one range partition.
     """
     spark = decoded.sparkSession
     checkpoint_root(spark)
@@ -135,10 +134,38 @@ def late_arrivals(decoded: DataFrame, size: str = "10 seconds", delay: str = "5
         "kafka_partition int, kafka_offset bigint, bank_code string, "
         "__event bigint, __window_end bigint, __watermark bigint",
     )
-    return (scanned
-            .where((F.col("__watermark") != F.lit(int(_NO_WATERMARK)))
-                   & (F.col("__window_end") <= F.col("__watermark")))
-            .select("kafka_partition", "kafka_offset", "bank_code",
-                    micros_to_ntz(F.col("__event")).alias("event_time"),
-                    micros_to_ntz(F.col("__window_end")).alias("window_end"),
-                    micros_to_ntz(F.col("__watermark")).alias("watermark")))
+    watermark = F.when(F.col("__watermark") != F.lit(int(_NO_WATERMARK)), F.col("__watermark"))
+    return scanned.select(
+        "kafka_partition", "kafka_offset", "bank_code",
+        micros_to_ntz(F.col("__event")).alias("event_time"),
+        micros_to_ntz(F.col("__window_end")).alias("window_end"),
+        micros_to_ntz(watermark).alias("watermark"),
+    )
+
+
+def late_arrivals(decoded: DataFrame, size: str = "10 seconds", delay: str = "5 seconds",
+                  partitions: int | None = None) -> DataFrame:
+    """Kept records a continuously running stream would have dropped as late.
+
+    A record is late when its window ends at or before the watermark it
+    arrived under (see ``arrival_watermarks``).
+    """
+    marks = arrival_watermarks(decoded, size, delay, partitions)
+    return marks.where(F.col("window_end") <= F.col("watermark"))
+
+
+def late_arrivals_by_bank(decoded: DataFrame, size: str = "10 seconds", delay: str = "5 seconds",
+                          partitions: int | None = None) -> DataFrame:
+    """Per bank: kept records, how many arrived late, and the worst overrun.
+
+    overrun is how far the watermark had passed the record's window end, in
+    seconds; a delay at least that long would have kept every record.
+    """
+    marks = arrival_watermarks(decoded, size, delay, partitions)
+    late = F.col("window_end") <= F.col("watermark")
+    overrun = (ntz_micros(F.col("watermark")) - ntz_micros(F.col("window_end"))) / F.lit(1_000_000.0)
+    return marks.groupBy("bank_code").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(late).alias("late_records"),
+        F.max(F.when(late, overrun)).alias("max_overrun_seconds"),
+    )

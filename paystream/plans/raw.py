@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paystream.operators.audit import (
-    decode_quality_by_partition, duplicate_payment_ids, late_arrivals,
+    decode_quality_by_partition, duplicate_payment_ids, late_arrivals, late_arrivals_by_bank,
 )
 from paystream.operators.windows import failure_alerts, failure_rates, window_metrics
 from paystream.schemas import MESSAGE_SCHEMA
@@ -53,6 +53,13 @@ def late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_arrivals(decoded)
 
 
+def late_arrivals_by_bank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bank, kept records, late records and the worst watermark overrun."""
+    decoded = decode_with_source(
+        messages(spark, folder), keep=("kafka_partition", "kafka_offset", "broker_time"))
+    return late_arrivals_by_bank(decoded)
+
+
 def payment_backfill_job(spark: SparkSession, folder: str, store=None, alerts_topic=None,
                          print_rows: bool = True) -> DataFrame:
     """Backfill every window from the landed records, open ones included.
@@ -168,6 +175,28 @@ SELECT kafka_partition, kafka_offset, bank_code, event_time, window_end, waterma
 FROM marked WHERE window_end <= watermark
 """
 
+LATE_ARRIVALS_BY_BANK_SQL = f"""
+WITH {DECODED_RECORDS_CTE},
+positions AS (
+  SELECT kafka_partition, kafka_offset, any_value(broker_time) AS broker_time,
+         any_value(bank_code) AS bank_code, any_value(event_time) AS event_time
+  FROM flagged WHERE __kept GROUP BY kafka_partition, kafka_offset),
+marked AS (
+  SELECT *,
+         make_timestamp(epoch_us(event_time) - ((epoch_us(event_time) % 10000000) + 10000000) % 10000000
+                        + 10000000) AS window_end,
+         MAX(event_time) OVER (ORDER BY broker_time, kafka_partition, kafka_offset
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 5 SECOND AS watermark
+  FROM positions)
+SELECT bank_code,
+       CAST(COUNT(*) AS BIGINT) AS records,
+       CAST(COUNT(*) FILTER (WHERE window_end <= watermark) AS BIGINT) AS late_records,
+       MAX((epoch_us(watermark) - epoch_us(window_end)) / 1000000.0)
+         FILTER (WHERE window_end <= watermark) AS max_overrun_seconds
+FROM marked GROUP BY bank_code
+"""
+
 # Window metrics over decoded records, every window (the backfill's output).
 DECODED_WINDOW_METRICS_SQL = f"""
 WITH {DECODED_RECORDS_CTE},

@@ -47,15 +47,27 @@ class FolderTopic:
     topic: str
 
 
-def kafka_read_options(target: KafkaTopic, starting_offsets: str = "earliest") -> dict:
-    """Options of a Kafka scan of ``target`` from ``starting_offsets``."""
-    return {
+def kafka_read_options(target: KafkaTopic, starting_offsets: str = "earliest",
+                       min_partitions: int | None = None,
+                       max_offsets_per_trigger: int | None = None) -> dict:
+    """Options of a Kafka scan of ``target`` from ``starting_offsets``.
+
+    ``min_partitions`` splits large topic partitions into more Spark tasks,
+    so decoding is not limited to the topic's partition count;
+    ``max_offsets_per_trigger`` bounds a micro-batch when a backlog is
+    replayed.
+    """
+    options = {
         "kafka.bootstrap.servers": target.bootstrap_servers,
         "subscribe": target.topic,
         "startingOffsets": starting_offsets,
         "groupIdPrefix": CONSUMER_GROUP,
-        **target.options,
     }
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return {**options, **target.options}
 
 
 def kafka_write_options(target: KafkaTopic, producer_options: dict | None = None) -> dict:
@@ -68,7 +80,8 @@ def kafka_write_options(target: KafkaTopic, producer_options: dict | None = None
     }
 
 
-def _kafka_as_messages(frame: DataFrame) -> DataFrame:
+def kafka_as_messages(frame: DataFrame) -> DataFrame:
+    """Kafka source columns renamed to the landed-message columns."""
     return frame.select(
         F.col("topic"),
         F.col("partition").alias("kafka_partition"),
@@ -79,7 +92,9 @@ def _kafka_as_messages(frame: DataFrame) -> DataFrame:
     )
 
 
-def stream_messages(spark: SparkSession, target, starting_offsets: str = "earliest") -> DataFrame:
+def stream_messages(spark: SparkSession, target, starting_offsets: str = "earliest",
+                    min_partitions: int | None = None,
+                    max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Raw records of a topic as a stream, in the landed-message columns.
 
     A folder topic is read as a file stream of the Parquet files published
@@ -87,8 +102,8 @@ def stream_messages(spark: SparkSession, target, starting_offsets: str = "earlie
     stay NULL.
     """
     if isinstance(target, KafkaTopic):
-        reader = spark.readStream.format("kafka").options(**kafka_read_options(target, starting_offsets))
-        return _kafka_as_messages(reader.load())
+        options = kafka_read_options(target, starting_offsets, min_partitions, max_offsets_per_trigger)
+        return kafka_as_messages(spark.readStream.format("kafka").options(**options).load())
     records = (spark.readStream.schema(TOPIC_RECORD_SCHEMA)
                .option("recursiveFileLookup", "true").parquet(target.path))
     return records.select(

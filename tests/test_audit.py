@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from conftest import ts
 
 from paystream.operators.audit import (
-    decode_quality_by_partition, duplicate_payment_ids, late_arrivals,
+    decode_quality_by_partition, duplicate_payment_ids, late_arrivals, late_arrivals_by_bank,
 )
 from paystream.schemas import MESSAGE_SCHEMA
 from paystream.sources.wire import decode_with_source
@@ -111,3 +111,25 @@ def test_late_arrivals_brute_force_across_range_partitions(spark):
         got = {(r.kafka_partition, r.kafka_offset): (r.bank_code, r.event_time, r.window_end, r.watermark)
                for r in late_arrivals(decoded, partitions=partitions).collect()}
         assert got == expected, partitions
+
+
+def test_late_arrivals_by_bank_brute_force(spark):
+    rows = built_records(seed=5, n=700)
+    kept = decoded_rows(spark, rows)
+    late = brute_force_late(kept)
+    positions = {(k.kafka_partition, k.kafka_offset): k.bank_code for k in kept}
+    expected = {}
+    for key, bank in positions.items():
+        records, late_count, worst = expected.get(bank, (0, 0, None))
+        if key in late:
+            _, _, end, watermark = late[key]
+            overrun = (watermark - end).total_seconds()
+            worst = overrun if worst is None else max(worst, overrun)
+            late_count += 1
+        expected[bank] = (records + 1, late_count, worst)
+    decoded = decode_with_source(frame(spark, rows),
+                                 keep=("kafka_partition", "kafka_offset", "broker_time"))
+    got = {r.bank_code: (r.records, r.late_records,
+                         None if r.max_overrun_seconds is None else round(r.max_overrun_seconds, 6))
+           for r in late_arrivals_by_bank(decoded, partitions=5).collect()}
+    assert got == {b: (n, k, None if w is None else round(w, 6)) for b, (n, k, w) in expected.items()}

@@ -26,6 +26,7 @@ CASES = [
     (raw.decode_quality_by_partition_job, raw.DECODE_QUALITY_BY_PARTITION_SQL),
     (raw.duplicate_payment_ids_job, raw.DUPLICATE_PAYMENT_IDS_SQL),
     (raw.late_arrivals_job, raw.LATE_ARRIVALS_SQL),
+    (raw.late_arrivals_by_bank_job, raw.LATE_ARRIVALS_BY_BANK_SQL),
     (lambda s, f: raw.payment_backfill_job(s, f, print_rows=False), raw.DECODED_WINDOW_METRICS_SQL),
     (store_jobs.stored_failure_rates_job, store_jobs.STORED_FAILURE_RATES_SQL),
     (store_jobs.stored_failure_alerts_job, store_jobs.STORED_FAILURE_ALERTS_SQL),
