@@ -11,7 +11,7 @@ from paystream.operators.windows import failure_alerts, failure_rates, window_me
 from paystream.schemas import MESSAGE_SCHEMA
 from paystream.session import work_folder
 from paystream.sources.store import ParquetTable, append_metrics, ensure_metrics_table, read_metrics
-from paystream.sources.tables import MESSAGES, read_table, spread_small_input
+from paystream.sources.tables import MESSAGES, materialize, read_table, spread_small_input
 from paystream.sources.topics import FolderTopic, publish
 from paystream.sources.wire import (
     ALERT_TOPIC, alert_messages, decode_payments, decode_with_source, rejected_messages,
@@ -70,9 +70,8 @@ def payment_backfill_job(spark: SparkSession, folder: str, store=None, alerts_to
     """
     store = store or ParquetTable(work_folder(spark, "backfill-metrics"))
     alerts_topic = alerts_topic or FolderTopic(work_folder(spark, "backfill-alerts"), ALERT_TOPIC)
-    metrics_path = work_folder(spark, "backfill-windows")
-    window_metrics(decode_payments(messages(spark, folder))).write.parquet(metrics_path)
-    metrics = read_metrics(spark, ParquetTable(metrics_path))
+    metrics = materialize(window_metrics(decode_payments(messages(spark, folder))),
+                          work_folder(spark, "backfill-windows"))
     ensure_metrics_table(spark, store)
     append_metrics(metrics, store)
     if print_rows:

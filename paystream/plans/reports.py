@@ -16,7 +16,7 @@ from paystream.operators.windows import (
 )
 from paystream.schemas import ALERT_SCHEMA
 from paystream.session import work_folder
-from paystream.sources.tables import PAYMENTS, read_table
+from paystream.sources.tables import PAYMENTS, materialize, read_table
 from paystream.sources.topics import FolderTopic, publish, read_records
 from paystream.sources.wire import ALERT_TOPIC, alert_messages
 from paystream.streaming.sinks import print_debug_rows
@@ -44,10 +44,16 @@ def payment_aggregates_view_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failure_rates_job(spark: SparkSession, folder: str, print_rows: bool = True) -> DataFrame:
-    """Every bank-window with its failure rate; the rows are also printed."""
+    """Every bank-window with its failure rate; the rows are also printed.
+
+    The rates are written once to a work table, which both the printer and
+    the caller read, so the payments are aggregated once.
+    """
     rates = failure_rates(window_metrics(payments(spark, folder)))
-    if print_rows:
-        print_debug_rows(rates)
+    if not print_rows:
+        return rates
+    rates = materialize(rates, work_folder(spark, "debug-rates"))
+    print_debug_rows(rates)
     return rates
 
 

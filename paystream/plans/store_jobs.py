@@ -20,7 +20,7 @@ from paystream.session import work_folder
 from paystream.sources.store import (
     ParquetTable, append_metrics, ensure_metrics_table, read_metrics, write_metrics_table,
 )
-from paystream.sources.tables import METRICS, table_path
+from paystream.sources.tables import METRICS, materialize, table_path
 
 
 def stored_table(folder: str) -> ParquetTable:
@@ -72,9 +72,7 @@ def metrics_merge_upsert_job(spark: SparkSession, folder: str, target=None) -> D
     scanned and aggregated once although the merge reads them twice.
     """
     target = target or ParquetTable(work_folder(spark, "metrics-merged"))
-    fresh_path = work_folder(spark, "metrics-fresh")
-    window_metrics(payments(spark, folder)).write.parquet(fresh_path)
-    fresh = read_metrics(spark, ParquetTable(fresh_path))
+    fresh = materialize(window_metrics(payments(spark, folder)), work_folder(spark, "metrics-fresh"))
     merged = merge_metrics(stored(spark, folder), fresh)
     write_metrics_table(spark, merged, target)
     return read_metrics(spark, target)

@@ -72,3 +72,15 @@ def spread_small_input(frame: DataFrame, min_partitions: int | None = None) -> D
     if frame.rdd.getNumPartitions() >= target:
         return frame
     return frame.repartition(target)
+
+
+def materialize(frame: DataFrame, folder: str, schema: StructType | None = None) -> DataFrame:
+    """Write ``frame`` once to ``folder`` and return it read back.
+
+    Used where one result feeds several actions (printing and returning,
+    several sinks): each action then reads the written table instead of
+    recomputing its plan, and the lineage is cut at a table that survives
+    the loss of an executor.
+    """
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(schema or frame.schema).parquet(folder)
