@@ -64,12 +64,12 @@ def spread_small_input(frame: DataFrame, min_partitions: int | None = None) -> D
 
     A few large files with one row group each are read by one task apiece,
     which would leave CPU-heavy work such as JSON decoding on a handful of
-    cores. Such inputs are repartitioned round-robin first; inputs that
-    already have enough splits, the normal case for a large table, are left
-    as they are and cost no shuffle.
+    cores. Such inputs are repartitioned round-robin first when that at
+    least doubles the parallelism; inputs with enough splits, the normal case
+    for a large table, are left as they are and cost no shuffle.
     """
     target = min_partitions or frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= target:
+    if frame.rdd.getNumPartitions() * 2 > target:
         return frame
     return frame.repartition(target)
 

@@ -32,13 +32,13 @@ def landed_records_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The landed raw records as a stream, spread when the table is under-split.
 
     A file stream reads one task per Parquet split. When the landed table has
-    fewer splits than the cluster runs (a few large single-row-group files),
-    each micro-batch is spread round-robin before its records are decoded;
-    a table with enough splits is streamed as it is.
+    at most half as many splits as the cluster runs (a few large
+    single-row-group files), each micro-batch is spread round-robin before
+    its records are decoded; a table with enough splits is streamed as it is.
     """
     stream = stream_table(spark, folder, MESSAGES)
     target = spark.sparkContext.defaultParallelism
-    if read_table(spark, folder, MESSAGES).rdd.getNumPartitions() >= target:
+    if read_table(spark, folder, MESSAGES).rdd.getNumPartitions() * 2 > target:
         return stream
     return stream.repartition(target)
 

@@ -110,6 +110,7 @@ def test_uncommitted_write_is_ignored_and_retried(spark, tmp_path):
 
 
 def test_jdbc_target_options():
+    # Host, user and password are made up for the test.
     table = JdbcTable("jdbc:postgresql://db:5432/payments", "payment_metrics",
                       {"user": "u", "password": "p", "driver": "org.postgresql.Driver"})
     from paystream.sources.store import _jdbc_options
