@@ -25,7 +25,9 @@ from paystream.plans.raw import payment_backfill_job
 from paystream.sources.store import JdbcTable, ParquetTable, ensure_metrics_table, read_metrics
 from paystream.sources.topics import FolderTopic, KafkaTopic, publish, stream_messages
 from paystream.sources.wire import ALERT_TOPIC, RAW_TOPIC, encode_payments
-from paystream.streaming.job import StreamSettings, run_until_done, start_payment_stream
+from paystream.streaming.job import (
+    MAX_STATE_PARTITIONS, StreamSettings, run_until_done, start_payment_stream,
+)
 from paystream.streaming.sinks import AlertSink, DebugSink, MetricsSink
 
 
@@ -70,6 +72,8 @@ def parser() -> argparse.ArgumentParser:
     stream.add_argument("--trigger", default="10 seconds",
                         help="processing-time trigger, or 'available-now' to drain and stop")
     stream.add_argument("--min-partitions", type=int, help="Kafka minPartitions")
+    stream.add_argument("--state-partitions", type=int, default=MAX_STATE_PARTITIONS,
+                        help="partitions of the window state, fixed at the first start")
     stream.add_argument("--max-offsets-per-trigger", type=int)
 
     backfill = commands.add_parser("backfill", help="decode landed raw records and write all windows")
@@ -99,6 +103,7 @@ def run(spark: SparkSession, argv: list[str]):
         sinks = [MetricsSink(store), DebugSink(), AlertSink(_topic(args, ALERT_TOPIC, args.alerts_folder))]
         trigger = ({"availableNow": True} if args.trigger == "available-now"
                    else {"processingTime": args.trigger})
+        spark.conf.set("spark.sql.shuffle.partitions", str(args.state_partitions))
         query = start_payment_stream(records, sinks, args.checkpoint,
                                      StreamSettings(window=args.window, delay=args.delay), trigger)
         return run_until_done(query) if args.trigger == "available-now" else query

@@ -12,6 +12,7 @@ restarted job resumes exactly where the last committed batch ended.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ from paystream.sources.wire import decode_payments
 from paystream.streaming.sinks import fan_out, run_tag
 
 DEFAULT_DELAY = "5 seconds"
+MAX_STATE_PARTITIONS = 64
 _EVENT_TS = "__event_ts"
 
 
@@ -85,6 +87,30 @@ def start_payment_stream(records: DataFrame, sinks: list, checkpoint: str,
     return start_metrics_stream(decode_payments(records), sinks, checkpoint, settings, trigger, name)
 
 
+@contextmanager
+def state_partitions(spark, count: int | None = None):
+    """Run a stream's first start with ``count`` state partitions.
+
+    A streaming aggregate keeps its state in ``spark.sql.shuffle.partitions``
+    partitions, fixed in the checkpoint when the query first starts. The
+    state here is only the windows the watermark has not closed, and each
+    micro-batch shuffles only partial aggregates, so a few partitions (by
+    default one per core, at most ``MAX_STATE_PARTITIONS``) suit any volume;
+    a session tuned for large batch shuffles would otherwise make every
+    micro-batch run hundreds of near-empty state tasks. The session's
+    setting is restored on exit, so wrap the whole run of an ``availableNow``
+    query.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    default = min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS)
+    spark.conf.set(key, str(count or default))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def run_until_done(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; raise what stopped it."""
     query.awaitTermination()

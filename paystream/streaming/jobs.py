@@ -21,7 +21,7 @@ from paystream.operators.stored import row_count
 from paystream.operators.windows import failure_rates
 from paystream.plans.reports import payments
 from paystream.streaming.job import (
-    StreamSettings, run_until_done, start_metrics_stream, start_payment_stream,
+    StreamSettings, run_until_done, start_metrics_stream, start_payment_stream, state_partitions,
 )
 from paystream.streaming.sinks import AlertSink, DebugSink, MetricsSink
 
@@ -47,9 +47,9 @@ def _metrics_stream_of_payments(spark: SparkSession, folder: str,
                                 settings: StreamSettings = StreamSettings()) -> DataFrame:
     store = ParquetTable(work_folder(spark, "stream-metrics"))
     ensure_metrics_table(spark, store)
-    query = start_metrics_stream(stream_table(spark, folder, PAYMENTS), [MetricsSink(store)],
-                                 work_folder(spark, "stream-checkpoint"), settings)
-    run_until_done(query)
+    with state_partitions(spark):
+        run_until_done(start_metrics_stream(stream_table(spark, folder, PAYMENTS), [MetricsSink(store)],
+                                            work_folder(spark, "stream-checkpoint"), settings))
     return read_metrics(spark, store)
 
 
@@ -71,19 +71,19 @@ def stream_failure_rates_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     store = ParquetTable(work_folder(spark, "stream-debug"))
     ensure_metrics_table(spark, store)
-    query = start_metrics_stream(stream_table(spark, folder, PAYMENTS),
-                                 [DebugSink(), MetricsSink(store)],
-                                 work_folder(spark, "stream-checkpoint"))
-    run_until_done(query)
+    with state_partitions(spark):
+        run_until_done(start_metrics_stream(stream_table(spark, folder, PAYMENTS),
+                                            [DebugSink(), MetricsSink(store)],
+                                            work_folder(spark, "stream-checkpoint")))
     return failure_rates(read_metrics(spark, store)).select(*DEBUG_SCHEMA.fieldNames())
 
 
 def stream_failure_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts of closed windows published as JSON, read back from the topic."""
     topic = FolderTopic(work_folder(spark, "stream-alerts"), ALERT_TOPIC)
-    query = start_metrics_stream(stream_table(spark, folder, PAYMENTS), [AlertSink(topic)],
-                                 work_folder(spark, "stream-checkpoint"))
-    run_until_done(query)
+    with state_partitions(spark):
+        run_until_done(start_metrics_stream(stream_table(spark, folder, PAYMENTS), [AlertSink(topic)],
+                                            work_folder(spark, "stream-checkpoint")))
     return alerts_from_records(read_records(spark, topic))
 
 
@@ -91,7 +91,8 @@ def run_three_sinks(spark: SparkSession, records: DataFrame, checkpoint: str,
                     store, alerts_topic, counter=None) -> None:
     """Run the full job over ``records`` into metrics, debug and alert sinks."""
     sinks = [MetricsSink(store), DebugSink(counter), AlertSink(alerts_topic)]
-    run_until_done(start_payment_stream(records, sinks, checkpoint))
+    with state_partitions(spark):
+        run_until_done(start_payment_stream(records, sinks, checkpoint))
 
 
 def payment_stream_job(spark: SparkSession, folder: str, store=None, alerts_topic=None,
@@ -128,8 +129,9 @@ def metrics_folder_sink_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = ParquetTable(work_folder(spark, "metrics-folder"))
     records = landed_records_stream(spark, folder)
-    run_until_done(start_payment_stream(records, [MetricsSink(out)],
-                                        work_folder(spark, "folder-checkpoint")))
+    with state_partitions(spark):
+        run_until_done(start_payment_stream(records, [MetricsSink(out)],
+                                            work_folder(spark, "folder-checkpoint")))
     return read_metrics(spark, out)
 
 

@@ -92,9 +92,17 @@ class AlertSink:
 
 
 def fan_out(sinks: list, tag: str):
-    """The ``foreachBatch`` callback: compute the batch once, feed every sink."""
+    """The ``foreachBatch`` callback: compute the batch once, feed every sink.
+
+    With several sinks the batch is persisted, so the stateful plan runs
+    once and each sink reads the cached windows; a single sink reads the
+    batch directly.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if len(sinks) == 1:
+            sinks[0].write(batch, batch_id, tag)
+            return
         batch.persist()
         try:
             for sink in sinks:
