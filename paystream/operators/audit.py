@@ -56,6 +56,10 @@ def duplicate_payment_ids(messages: DataFrame) -> DataFrame:
 
 _NO_WATERMARK = np.iinfo(np.int64).min
 
+# The prefix scan broadcasts one (partition id, maximum) row per range
+# partition; this bounds that table whatever the data size.
+MAX_RANGE_PARTITIONS = 1_000_000
+
 
 def _prefix_watermarks(delay_micros: int):
     """Per range partition: the greatest earlier event time, minus the delay."""
@@ -115,6 +119,8 @@ def arrival_watermarks(decoded: DataFrame, size: str = "10 seconds", delay: str
     spark = decoded.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not 0 < n <= MAX_RANGE_PARTITIONS:
+        raise ValueError(f"range partitions must be between 1 and {MAX_RANGE_PARTITIONS}, got {n}")
     delay_micros = duration_micros(delay)
     keyed = decoded.select(
         "kafka_partition", "kafka_offset", "bank_code",
