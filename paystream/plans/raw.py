@@ -11,7 +11,9 @@ from paystream.operators.windows import failure_alerts, failure_rates, window_me
 from paystream.schemas import MESSAGE_SCHEMA
 from paystream.session import work_folder
 from paystream.sources.store import ParquetTable, append_metrics, ensure_metrics_table, read_metrics
-from paystream.sources.tables import MESSAGES, materialize, read_table, spread_small_input
+from paystream.sources.tables import (
+    MESSAGES, RECORD_POSITION, materialize, read_table, spread_small_input,
+)
 from paystream.sources.topics import FolderTopic, publish
 from paystream.sources.wire import (
     ALERT_TOPIC, alert_messages, decode_payments, decode_with_source, rejected_messages,
@@ -21,7 +23,7 @@ from paystream.streaming.sinks import print_debug_rows
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     """The landed raw records, spread over the cluster before decoding."""
-    return spread_small_input(read_table(spark, folder, MESSAGES))
+    return spread_small_input(read_table(spark, folder, MESSAGES), keys=RECORD_POSITION)
 
 
 def decode_payments_job(spark: SparkSession, folder: str) -> DataFrame:

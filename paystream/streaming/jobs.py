@@ -14,7 +14,7 @@ from paystream.plans.reports import alerts_from_records
 from paystream.schemas import DEBUG_SCHEMA
 from paystream.session import work_folder
 from paystream.sources.store import ParquetTable, ensure_metrics_table, read_metrics
-from paystream.sources.tables import MESSAGES, PAYMENTS, read_table, stream_table
+from paystream.sources.tables import MESSAGES, PAYMENTS, RECORD_POSITION, read_table, stream_table
 from paystream.sources.topics import FolderTopic, publish, read_records, stream_messages
 from paystream.sources.wire import ALERT_TOPIC, RAW_TOPIC, encode_payments
 from paystream.operators.stored import row_count
@@ -40,7 +40,7 @@ def landed_records_stream(spark: SparkSession, folder: str) -> DataFrame:
     target = spark.sparkContext.defaultParallelism
     if read_table(spark, folder, MESSAGES).rdd.getNumPartitions() * 2 > target:
         return stream
-    return stream.repartition(target)
+    return stream.repartition(target, *RECORD_POSITION)
 
 
 def _metrics_stream_of_payments(spark: SparkSession, folder: str,

@@ -45,9 +45,9 @@ class MetricsSink:
 def print_debug_rows(debug: DataFrame, counter=None, stream=None) -> None:
     """Print every debug row from the executors that hold it.
 
-    Rows are formatted in Spark and written one partition at a time to each
-    executor's standard output, the way a print connector logs; nothing is
-    collected to the driver. ``counter`` (an accumulator) counts the lines.
+    Rows are formatted in Spark and written a whole Arrow batch at a time to
+    each executor's standard output, the way a print connector logs; nothing
+    is collected to the driver. ``counter`` (an accumulator) counts the lines.
     """
     out_name = "stderr" if stream is sys.stderr else "stdout"
     lines = debug.select(F.concat(
@@ -56,17 +56,18 @@ def print_debug_rows(debug: DataFrame, counter=None, stream=None) -> None:
         F.lit("]"),
     ).alias("line"))
 
-    def emit(rows):
+    def emit(batches):
         target = sys.stderr if out_name == "stderr" else sys.stdout
-        n = 0
-        for row in rows:
-            target.write(row.line + "\n")
-            n += 1
+        for batch in batches:
+            text = batch.column(0).to_pylist()
+            if text:
+                target.write("\n".join(text) + "\n")
+                if counter is not None:
+                    counter.add(len(text))
         target.flush()
-        if counter is not None:
-            counter.add(n)
+        return iter(())
 
-    lines.foreachPartition(emit)
+    lines.mapInArrow(emit, "line string").write.format("noop").mode("overwrite").save()
 
 
 @dataclass
