@@ -60,14 +60,15 @@ def make_folder(spark: SparkSession, root: str) -> None:
 def committed_paths(spark: SparkSession, root: str) -> list[str]:
     """The data a reader should see: committed sub-folders and root data files.
 
-    A root that is a single file is itself the data. Of several committed
-    sub-folders for one tag (a retry after an uncommitted attempt), one
-    committed folder is read.
+    A root that is a single file, or a folder a plain Spark write committed
+    as a whole (its own ``_SUCCESS``, partition folders included), is itself
+    the data. Of several committed sub-folders for one tag (a retry after an
+    uncommitted attempt), one is read.
     """
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
         return []
-    if fs.getFileStatus(hpath).isFile():
+    if fs.getFileStatus(hpath).isFile() or _committed(spark, root.rstrip("/")):
         return [root]
     paths, tags = [], set()
     for status in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
@@ -91,4 +92,6 @@ def read_folder(spark: SparkSession, root: str, schema: StructType) -> DataFrame
     paths = committed_paths(spark, root)
     if not paths:
         return spark.createDataFrame([], schema)
+    if paths == [root]:
+        return spark.read.schema(schema).parquet(root)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)

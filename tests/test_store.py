@@ -116,3 +116,11 @@ def test_jdbc_target_options():
     from paystream.sources.store import _jdbc_options
     options = _jdbc_options(table)
     assert options["dbtable"] == "payment_metrics" and options["driver"] == "org.postgresql.Driver"
+
+
+def test_table_written_by_plain_spark_is_read_whole(spark, tmp_path):
+    rows = spark.createDataFrame(STORED, METRICS_SCHEMA)
+    path = str(tmp_path / "partitioned")
+    rows.write.partitionBy("failed_count").parquet(path)
+    got = read_metrics(spark, ParquetTable(path))
+    assert rows_of(got.select(*sorted(got.columns))) == rows_of(rows.select(*sorted(rows.columns)))
