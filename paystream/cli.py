@@ -20,6 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from paystream.functions.rates import as_fraction
 from paystream.operators.stored import row_count
 from paystream.plans.raw import payment_backfill_job
 from paystream.sources.store import JdbcTable, ParquetTable, ensure_metrics_table, read_metrics
@@ -69,6 +70,8 @@ def parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
     stream.add_argument("--window", default="10 seconds")
     stream.add_argument("--delay", default="5 seconds")
+    stream.add_argument("--threshold", default="0.05",
+                        help="alert when the failure rate is strictly above this")
     stream.add_argument("--trigger", default="10 seconds",
                         help="processing-time trigger, or 'available-now' to drain and stop")
     stream.add_argument("--min-partitions", type=int, help="Kafka minPartitions")
@@ -100,12 +103,14 @@ def run(spark: SparkSession, argv: list[str]):
         records = stream_messages(spark, _topic(args, RAW_TOPIC, args.raw_folder),
                                   min_partitions=args.min_partitions,
                                   max_offsets_per_trigger=args.max_offsets_per_trigger)
-        sinks = [MetricsSink(store), DebugSink(), AlertSink(_topic(args, ALERT_TOPIC, args.alerts_folder))]
+        settings = StreamSettings(window=args.window, delay=args.delay,
+                                  threshold=as_fraction(args.threshold))
+        sinks = [MetricsSink(store), DebugSink(),
+                 AlertSink(_topic(args, ALERT_TOPIC, args.alerts_folder), settings.threshold)]
         trigger = ({"availableNow": True} if args.trigger == "available-now"
                    else {"processingTime": args.trigger})
         spark.conf.set("spark.sql.shuffle.partitions", str(args.state_partitions))
-        query = start_payment_stream(records, sinks, args.checkpoint,
-                                     StreamSettings(window=args.window, delay=args.delay), trigger)
+        query = start_payment_stream(records, sinks, args.checkpoint, settings, trigger)
         return run_until_done(query) if args.trigger == "available-now" else query
     if args.command == "backfill":
         return payment_backfill_job(spark, args.folder, store=_store(args),

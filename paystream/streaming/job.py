@@ -33,7 +33,11 @@ _EVENT_TS = "__event_ts"
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Window length, watermark delay and alert threshold of a stream job."""
+    """Window length, watermark delay and alert threshold of a stream job.
+
+    The window and delay shape the aggregate; the threshold is what the
+    job's ``AlertSink`` is given.
+    """
     window: str = DEFAULT_WINDOW
     delay: str = DEFAULT_DELAY
     threshold: object = DEFAULT_THRESHOLD
