@@ -27,6 +27,10 @@ ALERT_TOPIC = "payments.alerts"
 _PARSED = "__parsed"
 _KEPT = "__kept"
 
+# Strict JSON: single-quoted strings and bare NaN or Infinity are not JSON,
+# so a value written that way is not a usable record.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _with_decoded(messages: DataFrame, value_col: str) -> DataFrame:
     """Every record with the six decoded columns and a keep flag.
@@ -40,7 +44,7 @@ def _with_decoded(messages: DataFrame, value_col: str) -> DataFrame:
     text = F.when(valid_json_object_text(raw), raw.cast("string"))
     wire_fields = [f"{_PARSED}_{f.name}" for f in WIRE_VALUE_SCHEMA.fields]
     wire_schema = StructType([StructField(n, f.dataType) for n, f in zip(wire_fields, WIRE_VALUE_SCHEMA.fields)])
-    parsed = F.from_json(text, WIRE_VALUE_SCHEMA).cast(wire_schema)
+    parsed = F.from_json(text, WIRE_VALUE_SCHEMA, STRICT_JSON).cast(wire_schema)
     expanded = messages.select("*", F.inline(F.array(parsed)))
 
     def field(name: str):

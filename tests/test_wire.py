@@ -94,6 +94,8 @@ def test_kept_with_field(spark, value, field, expected):
     "[" + json.dumps(SAMPLE) + "]",
     "plain text",
     b"\xff\xfe" + json.dumps(SAMPLE).encode("utf-8"),
+    json.dumps(SAMPLE).replace('"', "'"),
+    json.dumps(SAMPLE).replace("1250.75", "NaN"),
 ])
 def test_dropped(spark, value):
     assert decode_one(spark, value) is None
