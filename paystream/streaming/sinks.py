@@ -45,9 +45,11 @@ class MetricsSink:
 def print_debug_rows(debug: DataFrame, counter=None, stream=None) -> None:
     """Print every debug row from the executors that hold it.
 
-    Rows are formatted in Spark and written a whole Arrow batch at a time to
-    each executor's standard output, the way a print connector logs; nothing
-    is collected to the driver. ``counter`` (an accumulator) counts the lines.
+    Rows are formatted in Spark and written a whole Arrow batch at a time by
+    the executor that holds them, so they land in the executors' logs the
+    way a print connector logs (PySpark workers pass standard output on to
+    the executor's stderr); nothing is collected to the driver. ``counter``
+    (an accumulator) counts the lines.
     """
     out_name = "stderr" if stream is sys.stderr else "stdout"
     lines = debug.select(F.concat(
