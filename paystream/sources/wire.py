@@ -5,8 +5,8 @@ the way a stream consumer has to be: a record that cannot be used as a payment
 is dropped (and can be kept aside by ``rejected_messages``) instead of failing
 the job, and a field that cannot be converted becomes NULL.
 
-Everything here is a column expression evaluated inside Spark's generated
-code; nothing goes through Python per record.
+Everything here is a Spark SQL expression evaluated in the JVM; nothing
+goes through Python per record.
 """
 
 from __future__ import annotations
