@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.functions.time import duration_micros, micros_to_ntz, ntz_micros
-from paystream.session import checkpoint_root
+from paystream.session import checkpoint_root, work_folder
+from paystream.sources.tables import materialize
 from paystream.sources.wire import decode_flags, decode_with_source
 
 TUPLE = ["bank_code", "amount", "payment_type", "status", "event_time"]
@@ -109,10 +110,12 @@ def arrival_watermarks(decoded: DataFrame, size: str = "10 seconds", delay: str
     give one row. A record's watermark is the greatest event time among
     records strictly before it, minus ``delay``; NULL for the first record.
 
-    The running maximum is a distributed prefix scan: records are range
-    partitioned in arrival order and checkpointed; one small aggregate gives
-    each partition's maximum, a window over those few rows gives each
-    partition the maximum of all partitions before it (broadcast: one row per
+    The running maximum is a distributed prefix scan: the six columns it
+    needs are written once (range partitioning samples its whole input, and
+    the raw records should be decoded only once); they are range partitioned
+    in arrival order and checkpointed; one small aggregate gives each
+    partition's maximum, a window over those few rows gives each partition
+    the maximum of all partitions before it (broadcast: one row per
     partition), and a per-partition Pandas pass finishes the scan in order.
     No task ever holds more than one range partition.
     """
@@ -122,12 +125,12 @@ def arrival_watermarks(decoded: DataFrame, size: str = "10 seconds", delay: str
     if not 0 < n <= MAX_RANGE_PARTITIONS:
         raise ValueError(f"range partitions must be between 1 and {MAX_RANGE_PARTITIONS}, got {n}")
     delay_micros = duration_micros(delay)
-    keyed = decoded.select(
+    keyed = materialize(decoded.select(
         "kafka_partition", "kafka_offset", "bank_code",
         F.unix_micros("broker_time").alias("__arrival"),
         ntz_micros(F.col("event_time")).alias("__event"),
         ntz_micros(F.window("event_time", size).end).alias("__window_end"),
-    )
+    ), work_folder(spark, "arrivals"))
     order = ["__arrival", "kafka_partition", "kafka_offset"]
     ranged = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     with_pid = ranged.withColumn("__pid", F.spark_partition_id())
