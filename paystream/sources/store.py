@@ -35,11 +35,17 @@ class ParquetTable:
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A relational metrics table; ``properties`` carries user, password, driver."""
+    """A relational metrics table; ``properties`` carries user, password, driver.
+
+    Writes use at most ``write_connections`` concurrent connections (Spark
+    coalesces a wider DataFrame first) and ``write_batch_size`` rows per
+    insert batch, so a large backfill does not open one connection per task.
+    """
     url: str
     table: str
     properties: dict = field(default_factory=dict)
     write_batch_size: int = 1000
+    write_connections: int = 8
 
 
 def _empty_metrics(spark: SparkSession) -> DataFrame:
@@ -50,6 +56,11 @@ def _jdbc_options(target: JdbcTable) -> dict:
     return {"url": target.url, "dbtable": target.table, **target.properties}
 
 
+def _jdbc_write_options(target: JdbcTable) -> dict:
+    return {**_jdbc_options(target), "batchsize": str(target.write_batch_size),
+            "numPartitions": str(target.write_connections)}
+
+
 def _metrics_columns(frame: DataFrame) -> DataFrame:
     return frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in METRICS_SCHEMA.fields])
 
@@ -72,8 +83,7 @@ def append_metrics(metrics: DataFrame, target, batch_tag: str | None = None) ->
     if isinstance(target, ParquetTable):
         write_once(frame, target.path, batch_tag)
         return
-    (frame.write.format("jdbc").options(**_jdbc_options(target))
-     .option("batchsize", str(target.write_batch_size)).mode("append").save())
+    (frame.write.format("jdbc").options(**_jdbc_write_options(target)).mode("append").save())
 
 
 def read_metrics(spark: SparkSession, target, partitions: dict | None = None) -> DataFrame:
@@ -107,6 +117,5 @@ def write_metrics_table(spark: SparkSession, metrics: DataFrame, target) -> None
     staged_path = work_folder(spark, "metrics-staging")
     _metrics_columns(metrics).write.parquet(staged_path)
     staged = spark.read.schema(METRICS_SCHEMA).parquet(staged_path)
-    (staged.write.format("jdbc").options(**_jdbc_options(target))
-     .option("truncate", "true").option("batchsize", str(target.write_batch_size))
-     .mode("overwrite").save())
+    (staged.write.format("jdbc").options(**_jdbc_write_options(target))
+     .option("truncate", "true").mode("overwrite").save())
