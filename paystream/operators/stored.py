@@ -46,6 +46,22 @@ def stored_duplicates(stored: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+def resolved_metrics(stored: DataFrame) -> DataFrame:
+    """One row per stored window key: the most complete copy.
+
+    Replays of a window can store copies that saw more payments; the copy
+    with the most decided payments wins, then the larger success count, then
+    the larger total (a NULL total loses). Copies tied on all of these hold
+    the same values. ``max_by`` aggregates partially, so a key with many
+    copies is reduced before the shuffle.
+    """
+    decided = F.col("success_count") + F.col("failed_count")
+    rank = F.struct(decided.alias("decided"), F.col("success_count"), F.col("total_amount"))
+    best = F.max_by(F.struct(*[F.col(c) for c in VALUES]), rank)
+    return (stored.groupBy(*WINDOW_KEY).agg(best.alias("__best"))
+            .select(*WINDOW_KEY, *[F.col(f"__best.{c}").alias(c) for c in VALUES]))
+
+
 def distinct_metrics(stored: DataFrame) -> DataFrame:
     """Each distinct stored row once; rows differing in any value all stay."""
     return stored.select(*METRICS_COLUMNS).distinct()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paystream.operators.stored import (
-    distinct_metrics, merge_metrics, row_count, stored_duplicates,
+    distinct_metrics, merge_metrics, resolved_metrics, row_count, stored_duplicates,
     stored_failure_alerts, stored_failure_rates,
 )
 from paystream.operators.windows import window_metrics
@@ -46,6 +46,11 @@ def stored_metrics_duplicates_job(spark: SparkSession, folder: str) -> DataFrame
     return stored_duplicates(stored(spark, folder))
 
 
+def stored_metrics_resolved_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per stored window: the copy that saw the most payments."""
+    return resolved_metrics(stored(spark, folder))
+
+
 def stored_metrics_load_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of the stored metrics table, read as a batch."""
     return row_count(stored(spark, folder))
@@ -122,6 +127,15 @@ SELECT DISTINCT bank_code, window_start, window_end, total_amount, success_count
 FROM payment_metrics
 """
 
+STORED_RESOLVED_SQL = """
+SELECT bank_code, window_start, window_end, total_amount, success_count, failed_count
+FROM (SELECT *, ROW_NUMBER() OVER (
+        PARTITION BY bank_code, window_start, window_end
+        ORDER BY success_count + failed_count DESC, success_count DESC, total_amount DESC NULLS LAST) AS rn
+      FROM payment_metrics)
+WHERE rn = 1
+"""
+
 STORED_ROW_COUNT_SQL = """
 SELECT CAST(COUNT(*) AS BIGINT) AS row_count FROM payment_metrics
 """

@@ -32,6 +32,7 @@ CASES = [
     (store_jobs.stored_failure_alerts_job, store_jobs.STORED_FAILURE_ALERTS_SQL),
     (store_jobs.stored_metrics_duplicates_job, store_jobs.STORED_DUPLICATE_WINDOWS_SQL),
     (store_jobs.stored_metrics_distinct_job, store_jobs.STORED_DISTINCT_ROWS_SQL),
+    (store_jobs.stored_metrics_resolved_job, store_jobs.STORED_RESOLVED_SQL),
     (store_jobs.stored_metrics_load_check_job, store_jobs.STORED_ROW_COUNT_SQL),
     (store_jobs.metrics_table_init_job, store_jobs.STORED_ROWS_SQL),
     (store_jobs.metrics_merge_upsert_job, store_jobs.MERGED_STORE_SQL),

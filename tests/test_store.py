@@ -6,7 +6,7 @@ import pytest
 from conftest import rows_of, ts
 
 from paystream.operators.stored import (
-    distinct_metrics, merge_metrics, row_count, stored_duplicates,
+    distinct_metrics, merge_metrics, resolved_metrics, row_count, stored_duplicates,
 )
 from paystream.schemas import METRICS_SCHEMA
 from paystream.sources.store import (
@@ -126,3 +126,16 @@ def test_table_written_by_plain_spark_is_read_whole(spark, tmp_path):
     rows.write.partitionBy("failed_count").parquet(path)
     got = read_metrics(spark, ParquetTable(path))
     assert rows_of(got.select(*sorted(got.columns))) == rows_of(rows.select(*sorted(rows.columns)))
+
+
+def test_resolved_keeps_the_most_complete_copy(spark):
+    rows = STORED + [("AXIS", W0, W10, None, 1, 1), ("AXIS", W0, W10, 3.0, 1, 1),
+                     ("AXIS", W0, W10, 9.0, 2, 0)]
+    got = {tuple(r) for r in resolved_metrics(spark.createDataFrame(rows, METRICS_SCHEMA)).collect()}
+    assert got == {
+        ("HDFC", W0, W10, 150.0, 3, 0),
+        (None, W0, W10, 5.0, 1, 0),
+        ("ÅLBK", W10, W20, None, 0, 0),
+        ("sbi ", W10, W20, 7.5, 0, 1),
+        ("AXIS", W0, W10, 9.0, 2, 0),
+    }
