@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.schemas import MESSAGE_SCHEMA, TOPIC_RECORD_SCHEMA
+from paystream.schemas import TOPIC_RECORD_SCHEMA
 from paystream.sources.folders import read_folder, write_once
 
 # Producer settings of the payment publisher: wait for all in-sync replicas,
@@ -152,5 +152,3 @@ def read_messages_as_text(spark: SparkSession, target) -> DataFrame:
     return read_records(spark, target).select(
         "topic", "msg_key", F.col("msg_value").cast("string").alias("msg_value"))
 
-
-MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
