@@ -172,3 +172,19 @@ def test_one_minute_stream_windows(spark, tmp_path):
     got = set(rows_of(read_metrics(spark, store)))
     assert got == {("HDFC", at(0), at(60), 2.0, 2, 0), ("HDFC", at(60), at(120), 1.0, 1, 0)}
     assert ts("2024-01-01 00:02:00") == at(120)
+
+
+def test_state_partitions_are_pinned_for_the_run_and_restored(spark):
+    from paystream.streaming.job import MAX_STATE_PARTITIONS, state_partitions
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "200")
+    try:
+        with state_partitions(spark):
+            inside = int(spark.conf.get(key))
+        assert 1 <= inside <= MAX_STATE_PARTITIONS
+        assert spark.conf.get(key) == "200"
+        with state_partitions(spark, 3):
+            assert spark.conf.get(key) == "3"
+    finally:
+        spark.conf.set(key, before)
