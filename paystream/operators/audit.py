@@ -132,7 +132,10 @@ def arrival_watermarks(decoded: DataFrame, size: str = "10 seconds", delay: str
         ntz_micros(F.window("event_time", size).end).alias("__window_end"),
     ), work_folder(spark, "arrivals"))
     order = ["__arrival", "kafka_partition", "kafka_offset"]
-    ranged = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
+    # Without an explicit count AQE may merge adjacent ranges into partitions
+    # of its advisory size; merged ranges keep the arrival order.
+    ranged = keyed.repartitionByRange(partitions, *order) if partitions else keyed.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order).checkpoint()
     with_pid = ranged.withColumn("__pid", F.spark_partition_id())
     maxima = with_pid.groupBy("__pid").agg(F.max("__event").alias("__max"))
     earlier = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
