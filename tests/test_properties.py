@@ -39,6 +39,7 @@ def test_partitioning_does_not_change_results(spark, data_root):
 @given(failed=st.integers(0, 60), success=st.integers(0, 400), other=st.integers(0, 3),
        threshold=st.sampled_from([Fraction(1, 20), Fraction(1, 10), Fraction(1, 3), 0.05, 0.2]))
 def test_alert_iff_rate_strictly_above_threshold(spark, failed, success, other, threshold):
+    # One window of payments made up for the test.
     at = datetime(2026, 3, 2) + timedelta(seconds=3)
     rows = ([("p", "B", 1.0, "IMPS", "FAILED", at)] * failed
             + [("p", "B", 1.0, "IMPS", "SUCCESS", at)] * success

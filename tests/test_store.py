@@ -15,6 +15,7 @@ from paystream.sources.store import (
 
 W0, W10, W20 = ts("2026-03-02 00:00:00"), ts("2026-03-02 00:00:10"), ts("2026-03-02 00:00:20")
 
+# Stored rows made up for the test: replays, a NULL bank, odd codes.
 STORED = [
     ("HDFC", W0, W10, 100.0, 2, 0),
     ("HDFC", W0, W10, 100.0, 2, 0),

@@ -20,7 +20,8 @@ from paystream.streaming.sinks import AlertSink, DebugSink, MetricsSink
 
 BASE = datetime(2024, 1, 1)
 
-# Event times (seconds after midnight) of each micro-batch, one file per batch.
+# Event times (seconds after midnight) of each micro-batch, one file per batch;
+# the payments are made up for the test.
 BATCHES = [[1, 9.999], [14.999], [2], [15], [3], [4], [11, 27], [28], [12]]
 
 

@@ -51,6 +51,7 @@ def test_kafka_frame_decodes_like_landed_records(spark):
 
 
 def test_folder_topic_publish_once_per_tag(spark, tmp_path):
+    # Payments made up for the test.
     rows = [("p1", "HDFC", 1.0, "IMPS", "SUCCESS", ts("2026-03-02 00:00:01")),
             ("p2", None, 2.0, "NEFT", "FAILED", ts("2026-03-02 00:00:02"))]
     records = encode_payments(spark.createDataFrame(rows, PAYMENT_SCHEMA))

@@ -23,7 +23,7 @@ def at(seconds: str):
 
 
 def golden_payments(spark):
-    """One group per rule of the window aggregate; times are seconds after midnight."""
+    """One group per rule of the window aggregate, made up for the test; times are seconds after midnight."""
     rows = []
     rows += [("g1-%d" % i, "HDFC", 100.0, "IMPS", "SUCCESS", at("01")) for i in range(19)]
     rows += [("g1-f", "HDFC", 100.0, "IMPS", "FAILED", at("01"))]
