@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from fractions import Fraction
 
 from conftest import rows_of
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paystream.operators.windows import failure_alerts, failure_rates, window_metrics
@@ -35,7 +35,7 @@ def test_partitioning_does_not_change_results(spark, data_root):
     assert rows_of(decode_payments(messages.repartition(5))) == decoded
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None)
 @given(failed=st.integers(0, 60), success=st.integers(0, 400), other=st.integers(0, 3),
        threshold=st.sampled_from([Fraction(1, 20), Fraction(1, 10), Fraction(1, 3), 0.05, 0.2]))
 def test_alert_iff_rate_strictly_above_threshold(spark, failed, success, other, threshold):
