@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-# Alert window ends are written as "yyyy-MM-dd HH:mm:ss", no zone.
-ALERT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 # An accepted event time on the wire: ISO-8601 date and time with 'T', an
 # optional fraction of 1 to 9 digits, and no zone.
 WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
