@@ -66,9 +66,9 @@ def payment_backfill_job(spark: SparkSession, folder: str, store=None, alerts_to
                          print_rows: bool = True) -> DataFrame:
     """Backfill every window from the landed records, open ones included.
 
-    Decodes all records once into a checkpointed table of payments, writes
-    the window metrics to the metrics table, prints the debug rows and
-    publishes the alerts, then returns the metrics table.
+    Decodes all records once and writes their window metrics to a work
+    table, which then feeds the metrics table, the debug printer and the
+    alert topic without recomputing; returns the metrics table.
     """
     store = store or ParquetTable(work_folder(spark, "backfill-metrics"))
     alerts_topic = alerts_topic or FolderTopic(work_folder(spark, "backfill-alerts"), ALERT_TOPIC)
