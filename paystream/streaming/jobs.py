@@ -10,16 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystream.plans.reports import alerts_from_records
+from paystream.operators.stored import row_count
+from paystream.operators.windows import failure_rates
+from paystream.plans.reports import alerts_from_records, payments
 from paystream.schemas import DEBUG_SCHEMA
 from paystream.session import work_folder
 from paystream.sources.store import ParquetTable, ensure_metrics_table, read_metrics
 from paystream.sources.tables import MESSAGES, PAYMENTS, RECORD_POSITION, read_table, stream_table
 from paystream.sources.topics import FolderTopic, publish, read_records, stream_messages
 from paystream.sources.wire import ALERT_TOPIC, RAW_TOPIC, encode_payments
-from paystream.operators.stored import row_count
-from paystream.operators.windows import failure_rates
-from paystream.plans.reports import payments
 from paystream.streaming.job import (
     StreamSettings, run_until_done, start_metrics_stream, start_payment_stream, state_partitions,
 )
@@ -33,8 +32,9 @@ def landed_records_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     A file stream reads one task per Parquet split. When the landed table has
     at most half as many splits as the cluster runs (a few large
-    single-row-group files), each micro-batch is spread round-robin before
-    its records are decoded; a table with enough splits is streamed as it is.
+    single-row-group files), each micro-batch is spread by hashing record
+    positions before its records are decoded; a table with enough splits is
+    streamed as it is.
     """
     stream = stream_table(spark, folder, MESSAGES)
     target = spark.sparkContext.defaultParallelism
