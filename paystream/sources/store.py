@@ -56,6 +56,11 @@ def _jdbc_options(target: JdbcTable) -> dict:
     return {"url": target.url, "dbtable": target.table, **target.properties}
 
 
+def _jdbc_read_options(target: JdbcTable) -> dict:
+    return {**_jdbc_options(target), "preferTimestampNTZ": "true",
+            "pushDownPredicate": "true", "pushDownAggregate": "true"}
+
+
 def _jdbc_write_options(target: JdbcTable) -> dict:
     return {**_jdbc_options(target), "batchsize": str(target.write_batch_size),
             "numPartitions": str(target.write_connections)}
@@ -90,12 +95,12 @@ def read_metrics(spark: SparkSession, target, partitions: dict | None = None) ->
     """The whole table as a batch, columns in the declared order.
 
     For a JDBC table, ``partitions`` (partitionColumn, lowerBound, upperBound,
-    numPartitions) splits the scan across tasks.
+    numPartitions) splits the scan across tasks, and filters and aggregates
+    (the load check's count) are pushed down to the database.
     """
     if isinstance(target, ParquetTable):
         return read_folder(spark, target.path, METRICS_SCHEMA).select(*METRICS_COLUMNS)
-    reader = (spark.read.format("jdbc").options(**_jdbc_options(target))
-              .option("preferTimestampNTZ", "true"))
+    reader = (spark.read.format("jdbc").options(**_jdbc_read_options(target)))
     for key, value in (partitions or {}).items():
         reader = reader.option(key, str(value))
     return _metrics_columns(reader.load())

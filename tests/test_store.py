@@ -114,11 +114,13 @@ def test_jdbc_target_options():
     # Host, user and password are made up for the test.
     table = JdbcTable("jdbc:postgresql://db:5432/payments", "payment_metrics",
                       {"user": "u", "password": "p", "driver": "org.postgresql.Driver"})
-    from paystream.sources.store import _jdbc_options, _jdbc_write_options
+    from paystream.sources.store import _jdbc_options, _jdbc_read_options, _jdbc_write_options
     options = _jdbc_options(table)
     assert options["dbtable"] == "payment_metrics" and options["driver"] == "org.postgresql.Driver"
     writes = _jdbc_write_options(table)
     assert writes["numPartitions"] == "8" and writes["batchsize"] == "1000"
+    reads = _jdbc_read_options(table)
+    assert reads["pushDownAggregate"] == "true" and reads["preferTimestampNTZ"] == "true"
 
 
 def test_table_written_by_plain_spark_is_read_whole(spark, tmp_path):
