@@ -21,9 +21,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from paystream.functions.rates import as_fraction
-from paystream.operators.stored import row_count
 from paystream.plans.raw import payment_backfill_job
-from paystream.sources.store import JdbcTable, ParquetTable, ensure_metrics_table, read_metrics
+from paystream.sources.store import JdbcTable, ParquetTable, count_metrics_rows, ensure_metrics_table
 from paystream.sources.topics import FolderTopic, KafkaTopic, publish, stream_messages
 from paystream.sources.wire import ALERT_TOPIC, RAW_TOPIC, encode_payments
 from paystream.streaming.job import (
@@ -120,7 +119,7 @@ def run(spark: SparkSession, argv: list[str]):
         target = _topic(args, RAW_TOPIC, args.raw_folder)
         publish(encode_payments(payments), target)
         return payments
-    return row_count(read_metrics(spark, _store(args)))
+    return count_metrics_rows(spark, _store(args))
 
 
 def main(argv: list[str] | None = None) -> None:

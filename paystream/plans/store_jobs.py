@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paystream.operators.stored import (
-    distinct_metrics, merge_metrics, resolved_metrics, row_count, stored_duplicates,
+    distinct_metrics, merge_metrics, resolved_metrics, stored_duplicates,
     stored_failure_alerts, stored_failure_rates,
 )
 from paystream.operators.windows import window_metrics
 from paystream.plans.reports import payments
 from paystream.session import work_folder
 from paystream.sources.store import (
-    ParquetTable, append_metrics, ensure_metrics_table, read_metrics, write_metrics_table,
+    ParquetTable, append_metrics, count_metrics_rows, ensure_metrics_table, read_metrics,
+    write_metrics_table,
 )
 from paystream.sources.tables import METRICS, materialize, table_path
 
@@ -53,7 +54,7 @@ def stored_metrics_resolved_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_metrics_load_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of the stored metrics table, read as a batch."""
-    return row_count(stored(spark, folder))
+    return count_metrics_rows(spark, stored_table(folder))
 
 
 def metrics_table_init_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,8 +57,7 @@ def _jdbc_options(target: JdbcTable) -> dict:
 
 
 def _jdbc_read_options(target: JdbcTable) -> dict:
-    return {**_jdbc_options(target), "preferTimestampNTZ": "true",
-            "pushDownPredicate": "true", "pushDownAggregate": "true"}
+    return {**_jdbc_options(target), "preferTimestampNTZ": "true", "pushDownPredicate": "true"}
 
 
 def _jdbc_write_options(target: JdbcTable) -> dict:
@@ -95,8 +94,8 @@ def read_metrics(spark: SparkSession, target, partitions: dict | None = None) ->
     """The whole table as a batch, columns in the declared order.
 
     For a JDBC table, ``partitions`` (partitionColumn, lowerBound, upperBound,
-    numPartitions) splits the scan across tasks, and filters and aggregates
-    (the load check's count) are pushed down to the database.
+    numPartitions) splits the scan across tasks; filters are pushed down to
+    the database.
     """
     if isinstance(target, ParquetTable):
         return read_folder(spark, target.path, METRICS_SCHEMA).select(*METRICS_COLUMNS)
@@ -124,3 +123,17 @@ def write_metrics_table(spark: SparkSession, metrics: DataFrame, target) -> None
     staged = spark.read.schema(METRICS_SCHEMA).parquet(staged_path)
     (staged.write.format("jdbc").options(**_jdbc_write_options(target))
      .option("truncate", "true").mode("overwrite").save())
+
+
+def count_metrics_rows(spark: SparkSession, target) -> DataFrame:
+    """A one-row load check, ``row_count``, of the whole table.
+
+    A JDBC table is counted by the database itself, so no row crosses the
+    wire; a Parquet table is counted by Spark from file footers and pages.
+    """
+    if isinstance(target, ParquetTable):
+        return read_metrics(spark, target).agg(F.count(F.lit(1)).alias("row_count"))
+    options = {k: v for k, v in _jdbc_options(target).items() if k != "dbtable"}
+    counted = (spark.read.format("jdbc").options(**options)
+               .option("query", f"SELECT COUNT(*) AS row_count FROM {target.table}").load())
+    return counted.select(F.col("row_count").cast("bigint").alias("row_count"))

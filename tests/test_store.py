@@ -120,7 +120,7 @@ def test_jdbc_target_options():
     writes = _jdbc_write_options(table)
     assert writes["numPartitions"] == "8" and writes["batchsize"] == "1000"
     reads = _jdbc_read_options(table)
-    assert reads["pushDownAggregate"] == "true" and reads["preferTimestampNTZ"] == "true"
+    assert reads["pushDownPredicate"] == "true" and reads["preferTimestampNTZ"] == "true"
 
 
 def test_table_written_by_plain_spark_is_read_whole(spark, tmp_path):
