@@ -27,3 +27,13 @@ def test_backfill_command(spark, data_root, tmp_path):
                       "--alerts-folder", str(tmp_path / "alerts")])
     assert_matches_sql(out, folder, raw.DECODED_WINDOW_METRICS_SQL)
     assert rows_of(read_metrics(spark, ParquetTable(str(tmp_path / "metrics")))) == rows_of(out)
+
+
+def test_commands_need_a_target(spark, tmp_path):
+    import pytest
+    with pytest.raises(SystemExit):
+        run(spark, ["load-check"])
+    with pytest.raises(SystemExit):
+        run(spark, ["publish", "--payments", str(tmp_path / "p.parquet")])
+    with pytest.raises(SystemExit):
+        run(spark, ["stream", "--checkpoint", str(tmp_path / "c"), "--metrics-path", str(tmp_path / "m")])
