@@ -26,7 +26,7 @@ def staged(frame: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """
     folder = work_folder(frame.sparkSession, name)
     schema = frame.schema
-    frame.write.partitionBy(*partition_by).parquet(folder)
+    frame.write.option("compression", "zstd").partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(schema).parquet(folder)
 
 
