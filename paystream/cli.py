@@ -26,7 +26,7 @@ from paystream.sources.store import JdbcTable, ParquetTable, count_metrics_rows,
 from paystream.sources.topics import FolderTopic, KafkaTopic, publish, stream_messages
 from paystream.sources.wire import ALERT_TOPIC, RAW_TOPIC, encode_payments
 from paystream.streaming.job import (
-    MAX_STATE_PARTITIONS, StreamSettings, run_until_done, start_payment_stream,
+    ROCKSDB_STATE, StreamSettings, run_until_done, start_payment_stream,
 )
 from paystream.streaming.sinks import AlertSink, DebugSink, MetricsSink
 
@@ -74,8 +74,8 @@ def parser() -> argparse.ArgumentParser:
     stream.add_argument("--trigger", default="10 seconds",
                         help="processing-time trigger, or 'available-now' to drain and stop")
     stream.add_argument("--min-partitions", type=int, help="Kafka minPartitions")
-    stream.add_argument("--state-partitions", type=int, default=MAX_STATE_PARTITIONS,
-                        help="partitions of the window state, fixed at the first start")
+    stream.add_argument("--state-partitions", type=int,
+                        help="partitions of the window state, fixed at the first start (default: the session's)")
     stream.add_argument("--max-offsets-per-trigger", type=int)
 
     backfill = commands.add_parser("backfill", help="decode landed raw records and write all windows")
@@ -102,13 +102,14 @@ def run(spark: SparkSession, argv: list[str]):
         records = stream_messages(spark, _topic(args, RAW_TOPIC, args.raw_folder),
                                   min_partitions=args.min_partitions,
                                   max_offsets_per_trigger=args.max_offsets_per_trigger)
-        settings = StreamSettings(window=args.window, delay=args.delay,
-                                  threshold=as_fraction(args.threshold))
+        settings = StreamSettings(window=args.window, delay=args.delay)
         sinks = [MetricsSink(store), DebugSink(),
-                 AlertSink(_topic(args, ALERT_TOPIC, args.alerts_folder), settings.threshold)]
+                 AlertSink(_topic(args, ALERT_TOPIC, args.alerts_folder), as_fraction(args.threshold))]
         trigger = ({"availableNow": True} if args.trigger == "available-now"
                    else {"processingTime": args.trigger})
-        spark.conf.set("spark.sql.shuffle.partitions", str(args.state_partitions))
+        if args.state_partitions:
+            spark.conf.set("spark.sql.shuffle.partitions", str(args.state_partitions))
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         query = start_payment_stream(records, sinks, args.checkpoint, settings, trigger)
         return run_until_done(query) if args.trigger == "available-now" else query
     if args.command == "backfill":

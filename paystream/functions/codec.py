@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paystream.functions.time import format_alert_time, format_wire_time
 
 # A string amount is accepted only as a plain decimal number such as "812.40".
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Variant types a JSON number can take.
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"

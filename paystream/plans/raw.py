@@ -12,7 +12,7 @@ from paystream.schemas import MESSAGE_SCHEMA
 from paystream.session import work_folder
 from paystream.sources.store import ParquetTable, append_metrics, ensure_metrics_table, read_metrics
 from paystream.sources.tables import (
-    MESSAGES, RECORD_POSITION, materialize, read_table, spread_small_input,
+    MESSAGES, materialize, read_table,
 )
 from paystream.sources.topics import FolderTopic, publish
 from paystream.sources.wire import (
@@ -22,8 +22,8 @@ from paystream.streaming.sinks import print_debug_rows
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed raw records, spread over the cluster before decoding."""
-    return spread_small_input(read_table(spark, folder, MESSAGES), keys=RECORD_POSITION)
+    """The landed raw records."""
+    return read_table(spark, folder, MESSAGES)
 
 
 def decode_payments_job(spark: SparkSession, folder: str) -> DataFrame:

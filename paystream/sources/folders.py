@@ -3,9 +3,9 @@
 A folder table is a root folder with one sub-folder per write. Spark's
 commit protocol moves a write's files into its sub-folder and then drops a
 ``_SUCCESS`` marker; readers take only marked sub-folders (and data files a
-plain Spark write left directly in the root). A write tagged with a
-micro-batch id is skipped when its sub-folder is already committed, so a
-batch replayed after a failure lands once, and nothing is ever deleted.
+plain Spark write left directly in the root). Of several writes with the same
+tag, such as a micro-batch replayed after a failure, readers take one, so the
+batch counts once, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -32,9 +32,9 @@ def _committed(spark: SparkSession, folder: str) -> bool:
 def write_once(frame: DataFrame, root: str, tag: str | None = None) -> str:
     """Write ``frame`` into a new sub-folder of ``root``; return its path.
 
-    With a ``tag``, a committed sub-folder of that tag means the write is
-    already done and it is skipped; an uncommitted one (a write that died
-    before its commit) is left aside and ignored by readers.
+    A ``tag`` that was written before gets a further sub-folder, of which
+    readers take one. The frame is computed in any case: a stream can only
+    commit the state of a micro-batch that was evaluated.
     """
     spark = frame.sparkSession
     root = root.rstrip("/")
@@ -42,8 +42,6 @@ def write_once(frame: DataFrame, root: str, tag: str | None = None) -> str:
         target = f"{root}/part-{uuid.uuid4().hex}"
     else:
         target = f"{root}/batch-{tag}"
-        if _committed(spark, target):
-            return target
         fs, hpath = _fs(spark, target)
         if fs.exists(hpath):
             target = f"{target}-retry-{uuid.uuid4().hex[:8]}"
@@ -51,10 +49,14 @@ def write_once(frame: DataFrame, root: str, tag: str | None = None) -> str:
     return target
 
 
-def make_folder(spark: SparkSession, root: str) -> None:
-    """Create an empty folder table (no data, no sub-folders yet)."""
-    fs, hpath = _fs(spark, root)
-    fs.mkdirs(hpath)
+def make_table(empty: DataFrame, root: str) -> None:
+    """Create a folder table without rows; any Parquet reader finds its columns.
+
+    The file lies in the root itself, without the marker that would declare
+    the root complete.
+    """
+    (empty.coalesce(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(root))
 
 
 def committed_paths(spark: SparkSession, root: str) -> list[str]:
@@ -62,8 +64,7 @@ def committed_paths(spark: SparkSession, root: str) -> list[str]:
 
     A root that is a single file, or a folder a plain Spark write committed
     as a whole (its own ``_SUCCESS``, partition folders included), is itself
-    the data. Of several committed sub-folders for one tag (a retry after an
-    uncommitted attempt), one is read.
+    the data. Of several committed sub-folders for one tag, one is read.
     """
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):

@@ -6,9 +6,9 @@ Two kinds of table are supported:
   Spark's JDBC source; appends are at-least-once, so readers that need one
   row per window deduplicate on (bank_code, window_start, window_end).
 * ``ParquetTable``: a folder of Parquet files on shared storage. Every
-  append is its own committed sub-folder (see ``folders``); an append tagged
-  with a micro-batch id is skipped when that batch already landed, so stream
-  output lands exactly once. Nothing in the folder is ever deleted.
+  append is its own committed sub-folder (see ``folders``); of appends tagged
+  with the same micro-batch, readers take one, so stream output counts
+  exactly once. Nothing in the folder is ever deleted.
 
 Both are created empty with the six metrics columns and no key when absent,
 and an existing table is never touched by that step. Rewriting the store
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from paystream.schemas import METRICS_COLUMNS, METRICS_SCHEMA
 from paystream.session import path_exists, work_folder
-from paystream.sources.folders import committed_paths, make_folder, read_folder, write_once
+from paystream.sources.folders import committed_paths, make_table, read_folder, write_once
 
 
 @dataclass(frozen=True)
@@ -76,13 +76,13 @@ def ensure_metrics_table(spark: SparkSession, target) -> None:
     """
     if isinstance(target, ParquetTable):
         if not path_exists(spark, target.path):
-            make_folder(spark, target.path)
+            make_table(_empty_metrics(spark), target.path)
         return
     _empty_metrics(spark).write.format("jdbc").options(**_jdbc_options(target)).mode("ignore").save()
 
 
 def append_metrics(metrics: DataFrame, target, batch_tag: str | None = None) -> None:
-    """Append metrics rows; a tagged Parquet append lands once per tag."""
+    """Append metrics rows; a tagged Parquet append counts once per tag."""
     frame = _metrics_columns(metrics)
     if isinstance(target, ParquetTable):
         write_once(frame, target.path, batch_tag)

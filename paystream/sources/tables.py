@@ -13,9 +13,6 @@ from pyspark.sql.types import StructType
 
 from paystream.schemas import MESSAGE_SCHEMA, METRICS_SCHEMA, PAYMENT_SCHEMA
 
-# Unique per landed record (copies landed twice share them), so a good hash key.
-RECORD_POSITION = ("kafka_partition", "kafka_offset")
-
 MESSAGES = "payment_messages"
 PAYMENTS = "payments"
 METRICS = "payment_metrics"
@@ -62,25 +59,6 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return stream_parquet(spark, table_path(folder, name), schema or SCHEMAS[name])
 
 
-def spread_small_input(frame: DataFrame, min_partitions: int | None = None,
-                       keys: tuple[str, ...] = ()) -> DataFrame:
-    """Spread a batch input that arrives in fewer tasks than the cluster runs.
-
-    A few large files with one row group each are read by one task apiece,
-    which would leave CPU-heavy work such as JSON decoding on a handful of
-    cores. Such inputs are repartitioned first when that at least doubles
-    the parallelism; inputs with enough splits, the normal case for a large
-    table, are left as they are and cost no shuffle. Given ``keys`` that are
-    unique per row (a record's topic partition and offset), the rows are
-    hashed on them, which is deterministic on retry without the sort a
-    round-robin repartition needs and has no hot key.
-    """
-    target = min_partitions or frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() * 2 > target:
-        return frame
-    return frame.repartition(target, *keys)
-
-
 def materialize(frame: DataFrame, folder: str, schema: StructType | None = None) -> DataFrame:
     """Write ``frame`` once to ``folder`` and return it read back.
 

@@ -131,9 +131,8 @@ def publish(records: DataFrame, target, batch_tag: str | None = None,
 
     Values are sent as UTF-8 bytes. Kafka delivery is at-least-once: a task
     retried after a broker error may send a record twice. For a folder topic,
-    each publish is a committed sub-folder, and a publish tagged with a
-    micro-batch id is skipped when that batch already landed, so a replayed
-    micro-batch publishes its records once.
+    each publish is a committed sub-folder, and of those tagged with the same
+    micro-batch readers take one, so a replayed micro-batch counts once.
     """
     frame = records.select(
         F.col("msg_key").cast("binary").alias("key"),

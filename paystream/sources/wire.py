@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from paystream.functions.codec import (
     alert_json, decode_amount, payment_json, utf8_bytes, valid_json_object_text,
@@ -44,8 +44,11 @@ def _with_decoded(messages: DataFrame, value_col: str) -> DataFrame:
     text = F.when(valid_json_object_text(raw), raw.cast("string"))
     wire_fields = [f"{_PARSED}_{f.name}" for f in WIRE_VALUE_SCHEMA.fields]
     wire_schema = StructType([StructField(n, f.dataType) for n, f in zip(wire_fields, WIRE_VALUE_SCHEMA.fields)])
-    parsed = F.from_json(text, WIRE_VALUE_SCHEMA, STRICT_JSON).cast(wire_schema)
-    expanded = messages.select("*", F.inline(F.array(parsed)))
+    # A parser stops at the end of the first object. Read as the first of two
+    # array elements, an object with anything behind it no longer parses.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(WIRE_VALUE_SCHEMA), STRICT_JSON)
+    parsed = F.transform(F.array(listed), lambda x: F.when(F.size(x) == 2, x[0]).cast(wire_schema))
+    expanded = messages.select("*", F.inline(parsed))
 
     def field(name: str):
         return F.col(f"{_PARSED}_{name}")

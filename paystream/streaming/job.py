@@ -20,27 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampNTZType
 
-from paystream.functions.rates import DEFAULT_THRESHOLD
 from paystream.functions.time import ntz_to_instant
 from paystream.operators.windows import DEFAULT_WINDOW, window_metrics
 from paystream.sources.wire import decode_payments
-from paystream.streaming.sinks import fan_out, run_tag
+from paystream.streaming.sinks import fan_out
 
 DEFAULT_DELAY = "5 seconds"
-MAX_STATE_PARTITIONS = 64
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _EVENT_TS = "__event_ts"
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Window length, watermark delay and alert threshold of a stream job.
-
-    The window and delay shape the aggregate; the threshold is what the
-    job's ``AlertSink`` is given.
-    """
+    """Window length and watermark delay of a stream job."""
     window: str = DEFAULT_WINDOW
     delay: str = DEFAULT_DELAY
-    threshold: object = DEFAULT_THRESHOLD
 
 
 def watermarked(payments: DataFrame, delay: str = DEFAULT_DELAY,
@@ -72,7 +66,7 @@ def start_metrics_stream(payments: DataFrame, sinks: list, checkpoint: str,
     """
     metrics = closed_window_metrics(payments, settings)
     writer = (metrics.writeStream.outputMode("append")
-              .foreachBatch(fan_out(sinks, run_tag(checkpoint)))
+              .foreachBatch(fan_out(sinks))
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
     if name:
@@ -93,26 +87,26 @@ def start_payment_stream(records: DataFrame, sinks: list, checkpoint: str,
 
 @contextmanager
 def state_partitions(spark, count: int | None = None):
-    """Run a stream's first start with ``count`` state partitions.
-
-    A streaming aggregate keeps its state in ``spark.sql.shuffle.partitions``
-    partitions, fixed in the checkpoint when the query first starts. The
-    state here is only the windows the watermark has not closed, and each
-    micro-batch shuffles only partial aggregates, so a few partitions (by
-    default one per core, at most ``MAX_STATE_PARTITIONS``) suit any volume;
-    a session tuned for large batch shuffles would otherwise make every
-    micro-batch run hundreds of near-empty state tasks. The session's
-    setting is restored on exit, so wrap the whole run of an ``availableNow``
-    query.
+    """Start a stream with ``count`` state partitions, by default one per core, kept in RocksDB.
+
+    A streaming aggregate keeps its state in as many partitions as
+    ``spark.sql.shuffle.partitions`` says when the query first starts. A live
+    stream holds only the windows that the watermark has not closed, but a
+    backlog read as one micro-batch brings all of its windows into the state
+    before any is emitted; RocksDB keeps them on disk instead of in the heap.
+    The session's settings are restored on exit, so wrap the whole run of an
+    ``availableNow`` query.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    default = min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS)
-    spark.conf.set(key, str(count or default))
+    wanted = {"spark.sql.shuffle.partitions": str(count or spark.sparkContext.defaultParallelism),
+              "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}
+    previous = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def run_until_done(query: StreamingQuery) -> StreamingQuery:

@@ -16,7 +16,7 @@ from paystream.plans.reports import alerts_from_records, payments
 from paystream.schemas import DEBUG_SCHEMA
 from paystream.session import work_folder
 from paystream.sources.store import ParquetTable, ensure_metrics_table, read_metrics
-from paystream.sources.tables import MESSAGES, PAYMENTS, RECORD_POSITION, read_table, stream_table
+from paystream.sources.tables import MESSAGES, PAYMENTS, stream_table
 from paystream.sources.topics import FolderTopic, publish, read_records, stream_messages
 from paystream.sources.wire import ALERT_TOPIC, RAW_TOPIC, encode_payments
 from paystream.streaming.job import (
@@ -28,19 +28,8 @@ ONE_MINUTE = StreamSettings(window="1 minute")
 
 
 def landed_records_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed raw records as a stream, spread when the table is under-split.
-
-    A file stream reads one task per Parquet split. When the landed table has
-    at most half as many splits as the cluster runs (a few large
-    single-row-group files), each micro-batch is spread by hashing record
-    positions before its records are decoded; a table with enough splits is
-    streamed as it is.
-    """
-    stream = stream_table(spark, folder, MESSAGES)
-    target = spark.sparkContext.defaultParallelism
-    if read_table(spark, folder, MESSAGES).rdd.getNumPartitions() * 2 > target:
-        return stream
-    return stream.repartition(target, *RECORD_POSITION)
+    """The landed raw records as a stream."""
+    return stream_table(spark, folder, MESSAGES)
 
 
 def _metrics_stream_of_payments(spark: SparkSession, folder: str,

@@ -2,14 +2,13 @@
 
 Each micro-batch's closed windows are computed once, persisted, and handed to
 every sink in turn: the metrics table, the debug printer and the alert topic.
-Writes to folders are tagged with the run and batch id and replace their own
-earlier output, so a batch replayed after a failure lands once. Kafka and
+Writes to folders are tagged with the query and batch id, and readers take one
+write of each tag, so a batch replayed after a failure counts once. Kafka and
 JDBC writes are at-least-once; (bank_code, window_end) identifies a row.
 """
 
 from __future__ import annotations
 
-import hashlib
 import sys
 from dataclasses import dataclass
 
@@ -23,9 +22,13 @@ from paystream.sources.topics import publish
 from paystream.sources.wire import alert_messages
 
 
-def run_tag(checkpoint: str) -> str:
-    """A stable name for a stream run: the same checkpoint gives the same tag."""
-    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+def query_tag(batch: DataFrame) -> str:
+    """The id of the stream query that runs this batch.
+
+    It is kept in the checkpoint: a restart has the same id, and a new
+    checkpoint, even in an old one's place, has a new one.
+    """
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def batch_tag(tag: str, batch_id: int) -> str:
@@ -94,20 +97,19 @@ class AlertSink:
         publish(messages, self.target, batch_tag=batch_tag(tag, batch_id))
 
 
-def fan_out(sinks: list, tag: str):
+def fan_out(sinks: list):
     """The ``foreachBatch`` callback: compute the batch once, feed every sink.
 
-    With several sinks the batch is persisted, so the stateful plan runs
-    once and each sink reads the cached windows; a single sink reads the
-    batch directly.
+    The batch is persisted and evaluated first, with all its partitions: the
+    stateful plan then runs once, whatever the sinks do, and a sink with few
+    connections narrows only its own write.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if len(sinks) == 1:
-            sinks[0].write(batch, batch_id, tag)
-            return
+        tag = query_tag(batch)
         batch.persist()
         try:
+            batch.count()
             for sink in sinks:
                 sink.write(batch, batch_id, tag)
         finally:

@@ -12,7 +12,6 @@ from paystream.functions.time import instant_to_ntz, ntz_micros, ntz_to_instant,
 from paystream.operators.audit import MAX_RANGE_PARTITIONS, late_arrivals
 from paystream.operators.windows import failure_alerts, window_metrics
 from paystream.plans import raw, reports
-from paystream.sources.tables import spread_small_input
 from paystream.sources.wire import decode_payments
 
 
@@ -64,16 +63,6 @@ def test_time_helpers_ignore_daylight_saving(spark):
         assert row.ms == value.replace(microsecond=value.microsecond // 1000 * 1000)
 
 
-def test_only_under_split_inputs_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(1000).coalesce(1)
-    spread = spread_small_input(one, keys=("id",))
-    assert spread.rdd.getNumPartitions() == cores
-    assert "Exchange hashpartitioning(id" in plan_text(spread)
-    wide = spark.range(1000).repartition(cores)
-    assert spread_small_input(wide) is wide
-
-
 def test_prefix_scan_broadcast_is_bounded(spark):
     decoded = spark.createDataFrame(
         [(0, 1, datetime(2026, 3, 2, 0, 0, 1), "B", datetime(2026, 3, 2, 0, 0, 1))],

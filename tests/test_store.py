@@ -142,3 +142,10 @@ def test_resolved_keeps_the_most_complete_copy(spark):
         ("sbi ", W10, W20, 7.5, 0, 1),
         ("AXIS", W0, W10, 9.0, 2, 0),
     }
+
+
+def test_new_table_shows_its_columns_to_any_reader(spark, tmp_path):
+    path = str(tmp_path / "new")
+    ensure_metrics_table(spark, ParquetTable(path))
+    plain = spark.read.parquet(path)
+    assert plain.columns == [f.name for f in METRICS_SCHEMA.fields] and plain.count() == 0

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from conftest import rows_of, ts
 
 from paystream.operators.windows import window_metrics
@@ -123,42 +124,51 @@ def test_stream_equals_batch_on_closed_windows_with_three_sinks(spark, tmp_path)
     assert all(set(v) == {"bank_code", "window_end", "failure_rate"} for v in alert_values)
 
 
-class FailOnce:
+class FailAfterWrites:
+    """Fails once, behind the other sinks, in the first batch or in the first with rows."""
     name = "failure"
 
-    def __init__(self):
-        self.failed = False
+    def __init__(self, with_rows):
+        self.with_rows, self.failed = with_rows, False
 
     def write(self, metrics, batch_id, tag):
-        if not self.failed:
+        if not self.failed and (not self.with_rows or not metrics.isEmpty()):
             self.failed = True
-            raise RuntimeError("failure injected between sink writes")
+            raise RuntimeError("failure injected after the writes")
 
 
-def test_sink_failure_replay_writes_each_window_once(spark, tmp_path):
+@pytest.mark.parametrize("with_rows", [False, True])
+@pytest.mark.parametrize("count", [1, 2, 3])
+def test_batch_replayed_after_its_writes_counts_once(spark, tmp_path, with_rows, count):
     records = raw_records(spark)
-    landing = str(tmp_path / "landing")
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
     records.write.parquet(landing)
-    store = ParquetTable(str(tmp_path / "metrics"))
-    alerts = FolderTopic(str(tmp_path / "alerts"), "payments.alerts")
-    checkpoint = str(tmp_path / "checkpoint")
+    store, alerts = ParquetTable(str(tmp_path / "metrics")), FolderTopic(str(tmp_path / "alerts"), "payments.alerts")
     ensure_metrics_table(spark, store)
-    failing = [MetricsSink(store), FailOnce(), AlertSink(alerts)]
-    failed = False
-    try:
-        run_until_done(start_payment_stream(stream_parquet(spark, landing, MESSAGE_SCHEMA), failing, checkpoint))
-    except Exception:
-        failed = True
-    assert failed
-    assert read_records(spark, alerts).count() == 0
-    healthy = [MetricsSink(store), AlertSink(alerts)]
-    run_until_done(start_payment_stream(stream_parquet(spark, landing, MESSAGE_SCHEMA), healthy, checkpoint))
+    sinks, failure = [MetricsSink(store), AlertSink(alerts), DebugSink()][:count], FailAfterWrites(with_rows)
+
+    def run(chosen, folder):
+        run_until_done(start_payment_stream(stream_parquet(spark, landing, MESSAGE_SCHEMA), chosen, folder))
+
+    with pytest.raises(Exception):
+        run([*sinks, failure], checkpoint)
+    assert failure.failed
+    run(sinks, checkpoint)
     expected = closed_batch_windows(spark, records)
-    got = rows_of(read_metrics(spark, store))
-    assert got == rows_of(expected)
-    assert all(n == 1 for n in got.values())
-    expected_alerts = expected.where("failed_count * 20 > failed_count + success_count").count()
-    assert read_records(spark, alerts).count() == expected_alerts
+    assert rows_of(read_metrics(spark, store)) == rows_of(expected)
+    if count > 1:
+        alerting = expected.where("failed_count * 20 > failed_count + success_count").count()
+        assert read_records(spark, alerts).count() == alerting > 0
+
+
+def test_new_checkpoint_writes_everything_again(spark, tmp_path):
+    records, store = raw_records(spark), ParquetTable(str(tmp_path / "metrics"))
+    landing = str(tmp_path / "landing")
+    records.write.parquet(landing)
+    for checkpoint in ("one", "two"):
+        run_until_done(start_payment_stream(stream_parquet(spark, landing, MESSAGE_SCHEMA), [MetricsSink(store)],
+                                            str(tmp_path / checkpoint)))
+    assert set(rows_of(read_metrics(spark, store)).values()) == {2}
 
 
 def test_one_minute_stream_windows(spark, tmp_path):
@@ -176,14 +186,14 @@ def test_one_minute_stream_windows(spark, tmp_path):
 
 
 def test_state_partitions_are_pinned_for_the_run_and_restored(spark):
-    from paystream.streaming.job import MAX_STATE_PARTITIONS, state_partitions
+    from paystream.streaming.job import state_partitions
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
     spark.conf.set(key, "200")
     try:
         with state_partitions(spark):
             inside = int(spark.conf.get(key))
-        assert 1 <= inside <= MAX_STATE_PARTITIONS
+        assert inside == spark.sparkContext.defaultParallelism
         assert spark.conf.get(key) == "200"
         with state_partitions(spark, 3):
             assert spark.conf.get(key) == "3"

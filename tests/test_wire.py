@@ -161,3 +161,15 @@ def test_wire_time_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert json.loads(record.msg_value)["event_time"] == "2026-03-08T02:30:00.250"
     assert back[0].event_time == ts("2026-03-08 02:30:00.25")
+
+
+def test_text_behind_the_object_or_a_value_drops_it(spark):
+    # Deliberately corrupted records, made up for this test.
+    good = '{"bank_code": "HDFC", "amount": "1.5", "event_time": "2026-03-02T00:00:00"}'
+    bad = [good + tail for tail in (" garbage", "{}", "}", "]", ",{}", "] [")]
+    bad.append(good.replace("00:00\"}", "00:00\\n\"}"))
+    rows = spark.createDataFrame([(v.encode(),) for v in [good, good + " \n", *bad]], "msg_value binary")
+    assert decode_payments(rows).count() == 2
+    assert {bytes(r.msg_value).decode() for r in rejected_messages(rows).collect()} == set(bad)
+    newline = spark.createDataFrame([(good.replace("1.5", "1.5\\n").encode(),)], "msg_value binary")
+    assert decode_payments(newline).first().amount is None
