@@ -19,7 +19,7 @@ from paystream.llm.components import components
 from paystream.llm.inputs import map_batches, read_table, small_batches, staged, texts_of
 from paystream.llm.shingles import ODD, Signatures, linked, scrambled, shingle_set
 
-FREQUENT_SHARE = 0.02
+FREQUENT_SHARE = 0.002
 CHUNK_SETS = 1000
 
 
@@ -40,7 +40,7 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
                 found, n = found[n > 1], n[n > 1]
                 known, place = np.unique(np.concatenate([known, found]), return_inverse=True)
                 times = np.bincount(place, np.concatenate([times, n]), len(known)).astype(np.int64)
-        often = times >= max(FREQUENT_SHARE * texts, 10)
+        often = times >= max(FREQUENT_SHARE * texts, 4)
         yield pa.RecordBatch.from_arrays([pa.array(known[often].view(np.int64)), pa.array(times[often])], names=["s", "n"])
 
     total = docs.count()
@@ -64,19 +64,28 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, size))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signatures = Signatures(percent, shared.value)
+        signatures, seen = Signatures(percent, shared.value), set()
         for batch in batches:
             for part in small_batches(batch):
-                sets = [shingle_set(t, size) for t in texts_of(part)]
-                signed = [signatures.sign(s) for s in sets]
-                hashes = np.repeat(np.array([s.sum() for s in sets], np.uint64), [len(s) for s in signed])
+                # A task signs equal sets once, so copies do not pile up under their signatures.
+                sets = {int(s.sum()): s for s in (shingle_set(t, size) for t in texts_of(part))}
+                signed = [signatures.sign(s) for key, s in sets.items() if key not in seen]
+                fresh = np.array([key for key in sets if key not in seen], np.uint64)
+                seen.update(sets)
+                if not len(fresh):
+                    continue
+                hashes = np.repeat(fresh, [len(s) for s in signed])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signed).view(np.int64)),
                                                   pa.array(hashes.view(np.int64))], names=["signature", "hash"])
 
+    # Leaders are found and joined back over one and the same shuffle. They grow
+    # with the documents, so they are never broadcast.
     signed = staged(docs.select("text").mapInArrow(sign, "signature bigint, hash bigint"), "set-signatures")
-    leaders = (signed.groupBy("signature").agg(F.min("hash").alias("leader"), F.max("hash").alias("last"))
+    dealt = signed.repartition("signature")
+    leaders = (dealt.groupBy("signature").agg(F.min("hash").alias("leader"), F.max("hash").alias("last"))
                .where("leader != last").select("signature", "leader"))
-    return components(signed.join(leaders, "signature").select(F.col("hash").alias("a"), F.col("leader").alias("b")))
+    return components(dealt.join(leaders.hint("merge"), "signature")
+                      .select(F.col("hash").alias("a"), F.col("leader").alias("b")))
 
 
 def links_in_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:

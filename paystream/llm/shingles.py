@@ -38,12 +38,11 @@ class Signatures:
     hash of each part is a signature. The number of parts depends on the range
     that a set's size lies in; sets near the end of a range also sign for the
     next one. ``frequent`` members, which many sets share, are left out: they
-    would make unlike sets sign alike. A few parts may stay empty and unsigned,
-    for which there are ``SPARE`` more of them.
+    would make unlike sets sign alike. Some parts stay empty by chance. They are
+    not signed, for which there are more parts than the difference asks for;
+    only a set with more empty parts than that signs them too.
     """
 
-    SPARE = 2
-
     def __init__(self, percent: int, frequent: np.ndarray):
         self.percent, self.frequent = percent, np.sort(frequent)
         self.ends = [1]
@@ -63,12 +62,12 @@ class Signatures:
         weights = scrambled(rare + ODD)
         for number in self.ranges(len(members)) if len(members) else []:
             differing = (100 - self.percent) * 2 * self.ends[number] // (100 + self.percent)
-            parts = differing + 1 + (self.SPARE if differing else 0)
+            spare = 3 + differing // 6 if differing else 0
+            parts = differing + 1 + spare
             part = (rare % np.uint64(parts)).astype(np.int64)
             sums, held = np.zeros(parts, np.uint64), np.bincount(part, minlength=parts) > 0
             np.add.at(sums, part, weights)
             signed = scrambled(sums + ODD * (np.arange(parts, dtype=np.uint64) + np.uint64(1 + (number << 40))))
-            spare = parts - differing - 1
             signatures.append(signed[held] if parts - held.sum() <= spare else signed)
         return np.concatenate(signatures) if signatures else np.zeros(0, np.uint64)
 
