@@ -12,11 +12,11 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 500_000
+CACHED_PIECES = 900_000
 LETTER, NUMBER, SPACE = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", " \\t\\n\\x0b\\x0c\\r\\x85\\xa0"
 # Pieces of byte-level encoding, which keep the space before a word.
 SPACED_PIECES = re.compile(
@@ -46,8 +46,9 @@ class CachedTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.id_type).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        letter = "H" if self.id_type == "<u2" else "I"
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [struct.pack(f"<{len(ids)}{letter}", *ids) for ids in encoded]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [None if self.whole.search(t) else self.pieces.findall(t) for t in texts]
