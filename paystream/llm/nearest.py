@@ -16,9 +16,9 @@ from paystream.llm.inputs import map_batches, read_table, staged
 
 CODE_BITS = 256
 ERROR_WIDTH = 3.0
-QUERY_BLOCK = 2_000
-CODE_BLOCK = 100_000
-CODES = "vector_id bigint, code binary, norm double, carried double"
+QUERY_BLOCK = 20_000
+CODE_BLOCK = 25_000
+PAIRS = 50_000
 
 
 def rotation(size: int, bits: int) -> np.ndarray:
@@ -38,22 +38,33 @@ def encode(vectors: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     return [row.tobytes() for row in np.packbits(turned > 0, axis=1)], norm, np.abs(turned).sum(1) / np.sqrt(bits)
 
 
-def candidates(queries: np.ndarray, codes: np.ndarray, norm: np.ndarray, carried: np.ndarray,
-               k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of query and code that may be among the query's ``k`` largest, with their bounds."""
+def best_in_block(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, codes: np.ndarray, norm: np.ndarray,
+                  carried: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of queries and vectors, and inner products, of each query's ``k`` largest in a block.
+
+    The best guesses are compared in full first. They set a limit that the
+    upper bound of any other vector must reach for it to be compared as well.
+    """
     bits = codes.shape[1] * 8
     signs = (np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1) / np.float32(np.sqrt(bits))
     error = ERROR_WIDTH * np.sqrt(np.maximum(1 / carried**2 - 1, 0) / (bits - 1)) * norm
     turned = (queries @ rotation(queries.shape[1], bits)).astype(np.float32)
-    length, found = np.linalg.norm(queries, axis=1), []
-    for start in range(0, len(queries), 64):
-        some = slice(start, start + 64)
-        guess = (turned[some] @ signs.T) * (norm / carried)
-        slack = length[some, None] * error
-        low = guess - slack
-        least = -np.partition(-low, k - 1, axis=1)[:, k - 1:k] if low.shape[1] > k else -np.inf
-        row, column = np.nonzero(guess + slack >= least)
-        found.append((row + start, column, low[row, column], (guess + slack)[row, column]))
+    length, first, found = np.linalg.norm(queries, axis=1), min(4 * k, len(codes)), []
+    for start in range(0, len(queries), 32):
+        some = queries[start:start + 32]
+        guess = (turned[start:start + 32] @ signs.T) * (norm / carried)
+        top = np.argpartition(-guess, first - 1, axis=1)[:, :first]
+        known = np.einsum("qd,qcd->qc", some, vectors[top])
+        least = np.partition(known, -k, axis=1)[:, -k, None] if first >= k else -np.inf
+        likely = guess + length[start:start + 32, None] * error >= least
+        np.put_along_axis(likely, top, True, 1)
+        row, column = np.nonzero(likely)
+        score = np.concatenate([(some[row[at:at + PAIRS]] * vectors[column[at:at + PAIRS]]).sum(1)
+                                for at in range(0, len(row), PAIRS)])
+        order = np.lexsort((ids[column], -score, row))
+        place = np.arange(len(order)) - np.searchsorted(row, row[order])
+        order = order[place < k]
+        found.append((row[order] + start, column[order], score[order]))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
@@ -74,10 +85,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 20) -> D
     members = staged(clean.join(distinct.select("embedding", "vector_id"), "embedding")
                      .select("vector_id", "vec_id", "is_query"), "vector-members")
 
+    kind = distinct.schema["embedding"].dataType.simpleString()
     codes = map_batches(distinct.select("vector_id", "embedding"), lambda b: (
-        b.column("vector_id"), *encode(_matrix(b.column("embedding")))), CODES)
+        b.column("vector_id"), b.column("embedding"), *encode(_matrix(b.column("embedding")))),
+        f"vector_id bigint, embedding {kind}, code binary, norm double, carried double")
     asked = distinct.where("is_query").select("vector_id", "embedding")
-    # Every block of queries meets every block of codes in a task of its own.
+    # Every block of queries meets every block of codes once, and only its best
+    # matches leave that task. The vectors travel with their codes for this.
     query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     code_blocks = max(1, -(-distinct.count() // CODE_BLOCK))
     block = lambda count: F.pmod(F.xxhash64("vector_id"), F.lit(count)).cast("int")
@@ -88,28 +102,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 20) -> D
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
             return pa.table({"query": pa.array([], pa.int64()), "vector_id": pa.array([], pa.int64()),
-                             "low": pa.array([], pa.float64()), "high": pa.array([], pa.float64())})
+                             "score": pa.array([], pa.float64())})
         packed = np.frombuffer(b"".join(right["code"].to_pylist()), np.uint8).reshape(right.num_rows, -1)
-        row, column, low, high = candidates(
-            _matrix(left["embedding"].combine_chunks()), packed, right["norm"].to_numpy(), right["carried"].to_numpy(), k + 1)
-        return pa.table({"query": left["vector_id"].to_numpy()[row], "vector_id": right["vector_id"].to_numpy()[column],
-                         "low": low.astype(float), "high": high.astype(float)})
+        ids = right["vector_id"].to_numpy()
+        row, column, score = best_in_block(
+            _matrix(left["embedding"].combine_chunks()), _matrix(right["embedding"].combine_chunks()), ids, packed,
+            right["norm"].to_numpy(), right["carried"].to_numpy(), k + 1)
+        return pa.table({"query": left["vector_id"].to_numpy()[row], "vector_id": ids[column], "score": score})
 
     cell = ["query_block", "code_block"]
     found = queries.groupBy(*cell).cogroup(codes.groupBy(*cell)).applyInArrow(
-        search, "query bigint, vector_id bigint, low double, high double")
-    by_low = Window.partitionBy("query").orderBy(F.desc("low")).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    likely = (found.withColumn("least", F.nth_value("low", k + 1).over(by_low))
-              .where(F.col("least").isNull() | (F.col("high") >= F.col("least"))).select("query", "vector_id"))
-
-    product = F.aggregate(F.zip_with("asked", "embedding", lambda a, b: a.cast("double") * b.cast("double")),
-                          F.lit(0.0), lambda total, x: total + x)
-    exact = (likely.join(distinct.select("vector_id", "embedding"), "vector_id")
-             .join(asked.select(F.col("vector_id").alias("query"), F.col("embedding").alias("asked")), "query")
-             .select("query", "vector_id", product.alias("score")))
+        search, "query bigint, vector_id bigint, score double")
     rank = lambda by, *order: F.row_number().over(Window.partitionBy(by).orderBy(*order))
-    best = exact.withColumn("r", rank("query", F.desc("score"), "vector_id")).where(F.col("r") <= k + 1).drop("r")
+    best = found.withColumn("r", rank("query", F.desc("score"), "vector_id")).where(F.col("r") <= k + 1).drop("r")
     first_members = members.withColumn("r", rank("vector_id", "vec_id")).where(F.col("r") <= k + 1)
     ranked = (best.join(first_members.select("vector_id", "vec_id"), "vector_id")
               .withColumn("r", rank("query", F.desc("score"), "vec_id")).where(F.col("r") <= k + 1)
