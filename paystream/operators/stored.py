@@ -62,6 +62,28 @@ def resolved_metrics(stored: DataFrame) -> DataFrame:
             .select(*WINDOW_KEY, *[F.col(f"__best.{c}").alias(c) for c in VALUES]))
 
 
+def lost_payments(stored: DataFrame, complete: DataFrame) -> DataFrame:
+    """Windows whose stored metrics lack payments that the complete metrics have.
+
+    A stream drops payments that arrive after their window closed, and has no
+    row yet for windows still open. Per bank and window this returns whether
+    the window is stored at all, and the successes, failures and amount that
+    are missing from it (negative where the store holds more). Windows that
+    agree to the cent are left out. Replayed copies count once.
+
+    Both sides are one row per window, so they are added up with opposite
+    signs in one aggregate, where NULL banks match each other.
+    """
+    def side(metrics: DataFrame, sign: int) -> DataFrame:
+        return metrics.select(*WINDOW_KEY, *[(F.coalesce(c, F.lit(0)) * sign).alias(c) for c in VALUES],
+                              F.lit(sign < 0).alias("stored"))
+
+    lost = (side(complete, 1).unionByName(side(resolved_metrics(stored), -1)).groupBy(*WINDOW_KEY)
+            .agg(F.max("stored").alias("stored"), F.sum("success_count").alias("lost_success"),
+                 F.sum("failed_count").alias("lost_failed"), F.round(F.sum("total_amount"), 2).alias("lost_amount")))
+    return lost.where("not stored or lost_success != 0 or lost_failed != 0 or lost_amount != 0")
+
+
 def distinct_metrics(stored: DataFrame) -> DataFrame:
     """Each distinct stored row once; rows differing in any value all stay."""
     return stored.select(*METRICS_COLUMNS).distinct()

@@ -230,6 +230,14 @@ SELECT * FROM m
 WHERE window_end <= (SELECT MAX(event_time) FROM kept) - INTERVAL 5 SECOND
 """
 
+# Windows that the stream has not stored: those still open at its end.
+DECODED_LOST_PAYMENTS_SQL = f"""
+WITH every AS ({DECODED_WINDOW_METRICS_SQL}), closed AS ({DECODED_CLOSED_WINDOW_METRICS_SQL})
+SELECT bank_code, window_start, window_end, FALSE AS stored, success_count AS lost_success,
+       failed_count AS lost_failed, ROUND(COALESCE(total_amount, 0), 2) AS lost_amount
+FROM every WHERE window_end > (SELECT MAX(window_end) FROM closed)
+"""
+
 # Rows each sink of the three-sink stream receives.
 DECODED_FANOUT_COUNTS_SQL = f"""
 WITH closed AS ({DECODED_CLOSED_WINDOW_METRICS_SQL})

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystream.operators.stored import row_count
-from paystream.operators.windows import failure_rates
+from paystream.operators.stored import lost_payments, row_count
+from paystream.operators.windows import failure_rates, window_metrics
+from paystream.plans.raw import messages
 from paystream.plans.reports import alerts_from_records, payments
 from paystream.schemas import DEBUG_SCHEMA
 from paystream.session import work_folder
 from paystream.sources.store import ParquetTable, ensure_metrics_table, read_metrics
 from paystream.sources.tables import MESSAGES, PAYMENTS, stream_table
 from paystream.sources.topics import FolderTopic, publish, read_records, stream_messages
-from paystream.sources.wire import ALERT_TOPIC, RAW_TOPIC, encode_payments
+from paystream.sources.wire import ALERT_TOPIC, RAW_TOPIC, decode_payments, encode_payments
 from paystream.streaming.job import (
     StreamSettings, run_until_done, start_metrics_stream, start_payment_stream, state_partitions,
 )
@@ -95,6 +96,12 @@ def payment_stream_job(spark: SparkSession, folder: str, store=None, alerts_topi
     return read_metrics(spark, store)
 
 
+def stream_lost_payments_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the stream job's metrics lack, compared with a batch run over the same records."""
+    complete = window_metrics(decode_payments(messages(spark, folder)))
+    return lost_payments(payment_stream_job(spark, folder), complete)
+
+
 def payment_stream_fanout_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each of the three sinks received from one run of the stream job."""
     store = ParquetTable(work_folder(spark, "fanout-metrics"))
@@ -113,8 +120,8 @@ def payment_stream_fanout_job(spark: SparkSession, folder: str) -> DataFrame:
 def metrics_folder_sink_job(spark: SparkSession, folder: str) -> DataFrame:
     """Closed windows streamed into a Parquet folder, one sub-folder per batch.
 
-    A replayed batch finds its sub-folder committed and writes nothing, so
-    the folder read back holds each window once.
+    Of a replayed batch, the folder read back holds one copy, so each window
+    comes once.
     """
     out = ParquetTable(work_folder(spark, "metrics-folder"))
     records = landed_records_stream(spark, folder)

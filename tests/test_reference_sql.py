@@ -41,6 +41,7 @@ CASES = [
     (stream_jobs.stream_window_metrics_1min_job, stream_jobs.CLOSED_WINDOW_METRICS_1MIN_SQL),
     (stream_jobs.stream_failure_alerts_job, stream_jobs.CLOSED_FAILURE_ALERTS_10S_SQL),
     (stream_jobs.payment_stream_job, raw.DECODED_CLOSED_WINDOW_METRICS_SQL),
+    (stream_jobs.stream_lost_payments_job, raw.DECODED_LOST_PAYMENTS_SQL),
     (stream_jobs.payment_stream_fanout_job, raw.DECODED_FANOUT_COUNTS_SQL),
     (stream_jobs.metrics_folder_sink_job, raw.DECODED_CLOSED_WINDOW_METRICS_SQL),
     (stream_jobs.orchestrated_payment_run_job, stream_jobs.CLOSED_WINDOW_COUNT_10S_SQL),

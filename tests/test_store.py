@@ -6,7 +6,7 @@ import pytest
 from conftest import rows_of, ts
 
 from paystream.operators.stored import (
-    distinct_metrics, merge_metrics, resolved_metrics, row_count, stored_duplicates,
+    distinct_metrics, lost_payments, merge_metrics, resolved_metrics, row_count, stored_duplicates,
 )
 from paystream.schemas import METRICS_SCHEMA
 from paystream.sources.store import (
@@ -144,6 +144,18 @@ def test_resolved_keeps_the_most_complete_copy(spark):
     }
 
 
+def test_lost_payments_of_late_and_open_windows(spark):
+    complete = [("HDFC", W0, W10, 170.0, 3, 1), (None, W0, W10, 5.0, 1, 0), ("ÅLBK", W10, W20, None, 0, 0),
+                ("sbi ", W10, W20, 9.5, 0, 1), ("AXIS", W10, W20, 4.0, 1, 0)]
+    got = {tuple(r) for r in lost_payments(spark.createDataFrame(STORED, METRICS_SCHEMA),
+                                           spark.createDataFrame(complete, METRICS_SCHEMA)).collect()}
+    assert got == {
+        ("HDFC", W0, W10, True, 0, 1, 20.0),
+        ("sbi ", W10, W20, True, 0, 0, 2.0),
+        ("AXIS", W10, W20, False, 1, 0, 4.0),
+    }
+
+
 def test_new_table_shows_its_columns_to_any_reader(spark, tmp_path):
     path = str(tmp_path / "new")
     ensure_metrics_table(spark, ParquetTable(path))
