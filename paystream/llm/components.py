@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from paystream.llm.inputs import staged
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one smaller neighbour or larger ones only."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").count() == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node of ``edges`` (columns ``a`` and ``b``); the root is the smallest node.
 
@@ -18,17 +25,13 @@ def components(edges: DataFrame) -> DataFrame:
     """
     current = staged(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                      .distinct(), "edges")
-    before = None
-    while True:
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                current.select("b", "b")).distinct()
-        before = state
+    while not are_stars(current):
         both = current.union(current.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = staged(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                       .distinct(), "edges")
+        # An edge may come twice here; the second half of the round removes repeats.
+        large = staged(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")), "edges")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
         current = staged(small.union(least).distinct(), "edges")
+    return current.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+        current.select("b", "b").distinct())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paystream.llm import chat, huffman, packing, personal_data, shingles, toxicity
 from paystream.llm.char_tagger import CharTagger
+from paystream.llm.components import components
 from paystream.llm.inputs import staged
 from paystream.llm.jaccard_join import jaccard_components
 from paystream.llm.line_crf import LineCrf, train
@@ -195,6 +196,18 @@ def test_components_equal_all_pairs(spark):
     assert got == {k: (len(sets[k]), root[k]) for k in range(len(texts))}
 
 
+@pytest.mark.parametrize("edges, roots", [
+    ([], {}),
+    ([(3, 3)], {}),
+    ([(1, 2), (3, 1), (2, 1), (2, 1)], {1: 1, 2: 1, 3: 1}),
+    ([(n, n + 1) for n in range(20)] + [(40, 50), (50, 41), (41, 42)],
+     dict.fromkeys(range(21), 0) | dict.fromkeys((40, 41, 42, 50), 40)),
+], ids=["empty", "loop", "star", "chains"])
+def test_components_have_the_smallest_node_as_root(spark, edges, roots):
+    found = components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
+    assert sorted(map(tuple, found)) == sorted(roots.items())
+
+
 def test_exact_spans_and_learnt_spans():
     # Made-up personal data.
     text = "x joe.d@mail.example.com, 10.0.0.256; 10.0.0.25; 4111 1111 1111 1111; 4111111111111112; +1 (283) 555-6500."
