@@ -81,7 +81,8 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     # Leaders are found and joined back over one and the same shuffle. They grow
     # with the documents, so they are never broadcast.
     signed = staged(docs.select("text").mapInArrow(sign, "signature bigint, hash bigint"), "set-signatures")
-    dealt = signed.repartition("signature")
+    # Stating what is never NULL here keeps Spark from adding filters to one of the two only.
+    dealt = signed.where("signature is not null and hash is not null").repartition("signature")
     leaders = (dealt.groupBy("signature").agg(F.min("hash").alias("leader"), F.max("hash").alias("last"))
                .where("leader != last").select("signature", "leader"))
     return components(dealt.join(leaders.hint("merge"), "signature")
@@ -114,7 +115,8 @@ def links_in_groups(docs: DataFrame, members: DataFrame, size: int, percent: int
                 a, b = zip(*found)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    return (docs.join(tasks, "doc_id").repartition(*key).sortWithinPartitions(*key)
+    # The groups grow with the documents, so they are never broadcast either.
+    return (docs.join(tasks.hint("merge"), "doc_id").repartition(*key).sortWithinPartitions(*key)
             .mapInArrow(link, "a bigint, b bigint"))
 
 
