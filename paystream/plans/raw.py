@@ -230,12 +230,30 @@ SELECT * FROM m
 WHERE window_end <= (SELECT MAX(event_time) FROM kept) - INTERVAL 5 SECOND
 """
 
-# Windows that the stream has not stored: those still open at its end.
+# What a stream over six equal spans of broker time has not stored: payments whose
+# window an earlier span has closed, and windows still open at its end.
 DECODED_LOST_PAYMENTS_SQL = f"""
-WITH every AS ({DECODED_WINDOW_METRICS_SQL}), closed AS ({DECODED_CLOSED_WINDOW_METRICS_SQL})
-SELECT bank_code, window_start, window_end, FALSE AS stored, success_count AS lost_success,
-       failed_count AS lost_failed, ROUND(COALESCE(total_amount, 0), 2) AS lost_amount
-FROM every WHERE window_end > (SELECT MAX(window_end) FROM closed)
+WITH {DECODED_RECORDS_CTE},
+span AS (SELECT MIN(epoch_us(broker_time)) AS first_us, MAX(epoch_us(broker_time)) AS last_us FROM payment_messages),
+kept AS (SELECT *, epoch_us(event_time) - ((epoch_us(event_time) % 10000000) + 10000000) % 10000000 AS w,
+                COALESCE((epoch_us(broker_time) - first_us) * 6 // (last_us - first_us + 1), 0) AS arrival
+         FROM flagged, span WHERE __kept),
+marks AS (SELECT arrival, MAX(MAX(event_time)) OVER (ORDER BY arrival ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                          - INTERVAL 5 SECOND AS watermark FROM kept GROUP BY arrival),
+judged AS (
+  SELECT *, make_timestamp(w + 10000000) <= (SELECT MAX(event_time) FROM kept) - INTERVAL 5 SECOND
+            AND (watermark IS NULL OR make_timestamp(w + 10000000) > watermark) AS counted
+  FROM kept JOIN marks USING (arrival)),
+lost AS (
+  SELECT bank_code,
+         make_timestamp(w) AS window_start,
+         make_timestamp(w + 10000000) AS window_end,
+         BOOL_OR(counted) AS stored,
+         CAST(COUNT(*) FILTER (WHERE status = 'SUCCESS' AND NOT counted) AS BIGINT) AS lost_success,
+         CAST(COUNT(*) FILTER (WHERE status = 'FAILED' AND NOT counted) AS BIGINT) AS lost_failed,
+         ROUND(COALESCE(SUM(amount) FILTER (WHERE NOT counted), 0), 2) AS lost_amount
+  FROM judged GROUP BY bank_code, w)
+SELECT * FROM lost WHERE NOT stored OR lost_success <> 0 OR lost_failed <> 0 OR lost_amount <> 0
 """
 
 # Rows each sink of the three-sink stream receives.

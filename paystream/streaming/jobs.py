@@ -9,15 +9,16 @@ are emitted. The jobs return what their sinks received, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paystream.operators.stored import lost_payments, row_count
 from paystream.operators.windows import failure_rates, window_metrics
 from paystream.plans.raw import messages
 from paystream.plans.reports import alerts_from_records, payments
-from paystream.schemas import DEBUG_SCHEMA
+from paystream.schemas import DEBUG_SCHEMA, MESSAGE_SCHEMA
 from paystream.session import work_folder
 from paystream.sources.store import ParquetTable, ensure_metrics_table, read_metrics
-from paystream.sources.tables import MESSAGES, PAYMENTS, stream_table
+from paystream.sources.tables import MESSAGES, PAYMENTS, stream_parquet, stream_table
 from paystream.sources.topics import FolderTopic, publish, read_records, stream_messages
 from paystream.sources.wire import ALERT_TOPIC, RAW_TOPIC, decode_payments, encode_payments
 from paystream.streaming.job import (
@@ -96,10 +97,33 @@ def payment_stream_job(spark: SparkSession, folder: str, store=None, alerts_topi
     return read_metrics(spark, store)
 
 
-def stream_lost_payments_job(spark: SparkSession, folder: str) -> DataFrame:
-    """What the stream job's metrics lack, compared with a batch run over the same records."""
-    complete = window_metrics(decode_payments(messages(spark, folder)))
-    return lost_payments(payment_stream_job(spark, folder), complete)
+def in_arrivals(records: DataFrame, count: int) -> list[DataFrame]:
+    """Raw records cut into ``count`` equal spans of broker time; those without a time are in the first."""
+    micros = F.unix_micros("broker_time")
+    first, last = records.agg(F.min(micros), F.max(micros)).first()
+    if first is None:
+        return [records]
+    arrival = F.coalesce(F.floor((micros - first) * count / (last - first + 1)), F.lit(0))
+    return [records.where(arrival == k) for k in range(count)]
+
+
+def stream_lost_payments_job(spark: SparkSession, folder: str, arrivals: int = 6) -> DataFrame:
+    """What the stream job's metrics lack, compared with a batch run over the same records.
+
+    No payment is late within one micro-batch, so the records land in several
+    ``arrivals`` and the stream job runs after each, on one checkpoint. More
+    arrivals come closer to a job that runs all the time, which drops more.
+    """
+    records = messages(spark, folder)
+    landing, checkpoint = work_folder(spark, "lost-landing"), work_folder(spark, "lost-checkpoint")
+    store = ParquetTable(work_folder(spark, "lost-metrics"))
+    ensure_metrics_table(spark, store)
+    for part in in_arrivals(records, arrivals):
+        part.write.mode("append").parquet(landing)
+        with state_partitions(spark):
+            run_until_done(start_payment_stream(stream_parquet(spark, landing, MESSAGE_SCHEMA),
+                                                [MetricsSink(store)], checkpoint))
+    return lost_payments(read_metrics(spark, store), window_metrics(decode_payments(records)))
 
 
 def payment_stream_fanout_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from paystream.sources.store import ParquetTable, ensure_metrics_table, read_met
 from paystream.sources.tables import stream_parquet
 from paystream.sources.topics import FolderTopic, read_records
 from paystream.streaming.job import run_until_done, start_metrics_stream, start_payment_stream
+from paystream.streaming.jobs import stream_lost_payments_job
 from paystream.streaming.sinks import AlertSink, DebugSink, MetricsSink
 
 BASE = datetime(2024, 1, 1)
@@ -199,3 +200,15 @@ def test_state_partitions_are_pinned_for_the_run_and_restored(spark):
             assert spark.conf.get(key) == "3"
     finally:
         spark.conf.set(key, before)
+
+
+def test_lost_payments_include_those_that_arrive_after_their_window_closed(spark, tmp_path):
+    # Made up for the test: seconds of the event and of its arrival. The third payment is late.
+    rows = []
+    for i, (event, arrival) in enumerate([(1, 1), (31, 31), (2, 59), (58, 60)]):
+        body = {"payment_id": f"p{i}", "bank_code": "HDFC", "amount": 10.0 + i, "payment_type": "IMPS",
+                "status": "SUCCESS", "event_time": at(event).isoformat(timespec="milliseconds")}
+        rows.append(("payments.raw", 0, i, at(arrival), b"HDFC", json.dumps(body).encode()))
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "payment_messages.parquet"))
+    assert set(rows_of(stream_lost_payments_job(spark, str(tmp_path)))) == {
+        ("HDFC", at(0), at(10), True, 1, 0, 12.0), ("HDFC", at(50), at(60), False, 1, 0, 13.0)}
