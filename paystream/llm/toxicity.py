@@ -20,14 +20,12 @@ from paystream.llm.inputs import map_batches, read_table, staged
 from paystream.llm.quality_rules import labelled_texts
 
 EXAMPLES = 10_000
-MAX_TERMS = 300
 MIN_EXAMPLES = 4
 MIN_LIFT = 5.0
 STEMS = (4, 5, 6)
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.5
 TOXIC_FROM = 0.7
-BLOCK = 64
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -42,7 +40,7 @@ def terms_of(text: str | None) -> Counter:
     return terms
 
 
-def telling_terms(examples: DataFrame, limit: int = MAX_TERMS) -> list[str]:
+def telling_terms(examples: DataFrame) -> list[str]:
     """Terms over MIN_LIFT times as frequent among toxic examples as among the others.
 
     ``examples`` holds ``text`` and ``label``. Each term counts once a text; the
@@ -59,9 +57,8 @@ def telling_terms(examples: DataFrame, limit: int = MAX_TERMS) -> list[str]:
                 .select(F.explode("terms").alias("term"), "label")
                 .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")))
     lift = (F.col("toxic") / sizes.toxic) / ((F.col("n") - F.col("toxic") + 1) / (sizes.n - sizes.toxic))
-    found = (per_term.where((F.col("toxic") >= MIN_EXAMPLES) & (lift > MIN_LIFT))
-             .orderBy(F.desc("toxic"), "term").limit(limit).collect())
-    return [row.term for row in found]
+    found = per_term.where((F.col("toxic") >= MIN_EXAMPLES) & (lift > MIN_LIFT)).select("term").collect()
+    return sorted(row.term for row in found)
 
 
 def term_counts(docs: DataFrame, terms: list[str], *kept: str) -> DataFrame:
@@ -92,53 +89,51 @@ def term_counts(docs: DataFrame, terms: list[str], *kept: str) -> DataFrame:
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as an inverted index whose postings come in blocks.
+    """Labelled examples as an inverted index.
 
-    ``bounds`` holds, for each term and block of examples, the largest weight
-    that the term has in the block. The sum over a query's terms bounds every
-    similarity in the block, so blocks are opened from the largest bound down
-    until no unopened block can hold a nearer example.
+    The postings of term ``t`` are the places ``starts[t]`` to ``starts[t + 1]``
+    of ``rows`` (examples that hold the term) and ``weights`` (its weight in
+    them). Examples are in the order of their ids.
     """
 
     idf: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
     weights: np.ndarray
     labels: np.ndarray
     ids: np.ndarray
-    bounds: np.ndarray
     base_rate: float
 
     @staticmethod
-    def vectors(rows: list[tuple[list[int], list[int]]], idf: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(rows), len(idf)), np.float32)
-        for k, (terms, counts) in enumerate(rows):
-            out[k, terms] = (1 + np.log(np.maximum(counts, 1))) * idf[terms]
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
+    def vector(terms: list[int], counts: list[int], idf: np.ndarray) -> np.ndarray:
+        """The weights of a text's terms, of length one together."""
+        out = (1 + np.log(np.maximum(counts, 1))) * idf[terms]
+        return out / max(np.linalg.norm(out), 1e-12)
 
     @classmethod
     def build(cls, examples: list, idf: np.ndarray) -> ExampleIndex:
         """``examples``: rows of doc_id, label, terms and counts. Those without any term set the base rate."""
         bare = [e.label for e in examples if not e.terms]
         base = (sum(bare) + 0.5) / (len(bare) + 1)
-        held = sorted((e for e in examples if e.terms), key=lambda e: (e.terms, e.doc_id))
-        weights = cls.vectors([(e.terms, e.counts) for e in held], idf)
-        starts = np.arange(0, len(held), BLOCK)
-        bounds = np.maximum.reduceat(weights, starts).T.copy() if len(held) else np.zeros((len(idf), 0), np.float32)
-        return cls(idf, weights, np.array([e.label for e in held]), np.array([e.doc_id for e in held]), bounds, base)
+        held = sorted((e for e in examples if e.terms), key=lambda e: e.doc_id)
+        terms = np.array([t for e in held for t in e.terms], np.int64)
+        rows = np.repeat(np.arange(len(held)), np.array([len(e.terms) for e in held], np.int64))
+        weights = np.concatenate([np.zeros(0), *(cls.vector(e.terms, e.counts, idf) for e in held)])
+        order = np.argsort(terms, kind="stable")
+        starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
+        return cls(idf, starts, rows[order], weights[order], np.array([e.label for e in held]),
+                   np.array([e.doc_id for e in held]), base)
 
     def nearest(self, terms: list[int], counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Rows and similarities of the nearest examples that share a term; ties to smaller ids."""
-        query = self.vectors([(terms, counts)], self.idf)[0, terms]
-        bound = query @ self.bounds[terms]
-        rows, near = np.zeros(0, np.int64), np.zeros(0, np.float32)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(near) == NEIGHBOURS and bound[block] < near[-1] - 1e-6):
-                break
-            inside = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.labels)))
-            similar = self.weights[inside][:, terms] @ query
-            rows, near = np.append(rows, inside[similar > 0]), np.append(near, similar[similar > 0])
-            best = np.lexsort((self.ids[rows], -near))[:NEIGHBOURS]
-            rows, near = rows[best], near[best]
-        return rows, near
+        postings = [slice(self.starts[t], self.starts[t + 1]) for t in terms]
+        query = self.vector(terms, counts, self.idf)
+        similar = np.bincount(np.concatenate([self.rows[p] for p in postings]),
+                              np.concatenate([self.weights[p] * q for p, q in zip(postings, query)]))
+        least = np.partition(similar, -NEIGHBOURS)[-NEIGHBOURS] if len(similar) > NEIGHBOURS else 0
+        rows = np.flatnonzero((similar > 0) & (similar >= least))
+        rows = rows[np.argsort(-similar[rows], kind="stable")[:NEIGHBOURS]]
+        return rows, similar[rows]
 
     def score(self, terms: list[int], counts: list[int]) -> tuple[float, list[int]]:
         """The vote of the nearest examples by similarity, drawn to the base rate, and their ids."""

@@ -104,13 +104,27 @@ def test_toxic_words_and_their_forms_are_found_on_held_out_texts(spark):
     assert all(r.predicted == (r.doc_id % 3 == 0) for r in scores.where("doc_id >= 100").collect())
 
 
+def test_a_rare_toxic_word_counts_among_many_frequent_ones(spark):
+    # The insults are made up for this test: 120 frequent ones and the rare "grumpfel".
+    draw = random.Random(3)
+    insults = ["".join(draw.choices("bdgkpqvxz", k=8)) for _ in range(120)]
+    toxic = [" ".join(insults[(k * 12 + j) % 120] for j in range(12)) for k in range(60)] + ["grumpfel"] * 4
+    texts = [f"{prose(k, 40)} {word}" for k, word in enumerate([*toxic, *[""] * 200, "grumpfel", ""])]
+    labels = spark.createDataFrame([(k, int(k < 64)) for k in range(264)], "doc_id bigint, toxic int")
+    scores = toxicity.toxicity_scores(documents(spark, texts), labels).where("doc_id >= 264")
+    assert {r.doc_id: r.predicted for r in scores.collect()} == {264: 1, 265: 0}
+
+
 def test_nearest_examples_equal_a_full_scan():
     draw = np.random.default_rng(4)
     rows = [toxicity_row(k, draw) for k in range(500)]
     index = toxicity.ExampleIndex.build(rows, draw.uniform(1, 3, 40))
-    for row in rows[:40]:
-        query = index.vectors([(row.terms, row.counts)], index.idf)[0]
-        similar = index.weights @ query
+    vectors = np.zeros((500, 40))
+    for k, row in enumerate(rows):
+        vectors[k, row.terms] = (1 + np.log(row.counts)) * index.idf[row.terms]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for k, row in enumerate(rows[:40]):
+        similar = vectors @ vectors[k]
         assert np.allclose(index.nearest(row.terms, row.counts)[1], np.sort(similar)[::-1][:toxicity.NEIGHBOURS], atol=1e-5)
 
 
