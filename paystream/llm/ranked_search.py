@@ -10,7 +10,7 @@ other pairs are scored exactly.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -71,29 +71,38 @@ def document_frequencies(counted: DataFrame, terms: int) -> np.ndarray:
     return frequencies
 
 
+def by_group(reduce: Callable, rows: np.ndarray, size: int) -> np.ndarray:
+    """``reduce`` over every ``size`` rows; the last group may be smaller."""
+    whole = len(rows) // size * size
+    found = reduce(rows[:whole].reshape(-1, size, *rows.shape[1:]), axis=1)
+    return np.concatenate([found, reduce(rows[whole:], axis=0)[None]]) if whole < len(rows) else found
+
+
 class Hierarchy:
     """Rows in an order that puts similar ones side by side, and the maxima of their groups.
 
     ``levels[0]`` holds the maxima of LEAF rows each, and every further level
-    those of two neighbours of the one below, up to a single node.
+    those of two neighbours of the one below, up to a single node. Rows are
+    similar if their products with the rows of ``guide`` are.
     """
 
-    def __init__(self, rows: np.ndarray):
-        self.order = self._ordered(rows, np.arange(len(rows)))
+    def __init__(self, rows: np.ndarray, guide: np.ndarray):
+        self.order = self._ordered(rows @ guide.T, np.arange(len(rows)))
         self.rows = rows[self.order]
-        self.levels = [np.maximum.reduceat(self.rows, np.arange(0, len(rows), LEAF))]
+        self.levels = [by_group(np.max, self.rows, LEAF)]
         while len(self.levels[-1]) > 1:
-            self.levels.append(np.maximum.reduceat(self.levels[-1], np.arange(0, len(self.levels[-1]), 2)))
+            self.levels.append(by_group(np.max, self.levels[-1], 2))
 
-    def _ordered(self, rows: np.ndarray, own: np.ndarray) -> np.ndarray:
+    def _ordered(self, places: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """``own`` split in two along the line between two members far apart, and so on."""
         if len(own) <= LEAF:
             return own
-        held = rows[own]
-        one = held[np.argmin(held @ held[0])]
-        other = held[np.argmin(held @ one)]
-        own = own[np.argsort(held @ one - held @ other, kind="stable")]
-        half = LEAF << max((len(own) - 1) // LEAF, 1).bit_length() - 1
-        return np.concatenate([self._ordered(rows, own[:half]), self._ordered(rows, own[half:])])
+        held = places[own]
+        one = held[np.argmax(((held - held[0]) ** 2).sum(1))]
+        other = held[np.argmax(((held - one) ** 2).sum(1))]
+        own = own[np.argsort(held @ (one - other), kind="stable")]
+        half = LEAF << ((len(own) - 1) // LEAF).bit_length() - 1
+        return np.concatenate([self._ordered(places, own[:half]), self._ordered(places, own[half:])])
 
 
 class DualSearch:
@@ -109,11 +118,11 @@ class DualSearch:
         self.ids = [np.zeros(0, np.int64) for _ in self.weakest]
 
     def add(self, ids: np.ndarray, rows: np.ndarray) -> None:
-        docs = Hierarchy(rows)
+        docs = Hierarchy(rows, self.queries.levels[0])
         ids = ids[docs.order]
-        weakest = [np.minimum.reduceat(self.weakest, np.arange(0, len(self.weakest), LEAF))]
+        weakest = [by_group(np.min, self.weakest, LEAF)]
         while len(weakest[-1]) > 1:
-            weakest.append(np.minimum.reduceat(weakest[-1], np.arange(0, len(weakest[-1]), 2)))
+            weakest.append(by_group(np.min, weakest[-1], 2))
         q, d, open_pairs = len(weakest) - 1, len(docs.levels) - 1, np.ones((1, 1), bool)
         while True:
             some_q, some_d = np.flatnonzero(open_pairs.any(1)), np.flatnonzero(open_pairs.any(0))
@@ -157,7 +166,7 @@ def search(counted: DataFrame, item_ids: list, weights: np.ndarray, length_facto
     ``weights`` has a row for each query and a column for each term.
     ``length_factor`` is the number of documents and of all their terms.
     """
-    shared = counted.sparkSession.sparkContext.broadcast(Hierarchy(weights))
+    shared = counted.sparkSession.sparkContext.broadcast(Hierarchy(weights, weights))
     n_docs, n_terms = length_factor
     block = max(BLOCK_VALUES // weights.shape[1], LEAF)
 
