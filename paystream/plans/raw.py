@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paystream.operators.archive import archive_records, delivery_report, missing_ranges
 from paystream.operators.audit import (
     decode_quality_by_partition, duplicate_payment_ids, late_arrivals, late_arrivals_by_bank,
 )
+from paystream.operators.inventory import topic_fields
+from paystream.operators.replay import repaired_payments, split_quarantine, still_quarantined
 from paystream.operators.windows import failure_alerts, failure_rates, window_metrics
 from paystream.schemas import MESSAGE_SCHEMA
 from paystream.session import work_folder
@@ -16,7 +19,7 @@ from paystream.sources.tables import (
 )
 from paystream.sources.topics import FolderTopic, publish
 from paystream.sources.wire import (
-    ALERT_TOPIC, alert_messages, decode_payments, decode_with_source, rejected_messages,
+    ALERT_TOPIC, RAW_TOPIC, alert_messages, decode_payments, decode_with_source, encode_payments, rejected_messages,
 )
 from paystream.streaming.sinks import print_debug_rows
 
@@ -82,6 +85,30 @@ def payment_backfill_job(spark: SparkSession, folder: str, store=None, alerts_to
     return read_metrics(spark, store)
 
 
+def raw_archive_job(spark: SparkSession, folder: str, archive: str | None = None, missing: str | None = None) -> DataFrame:
+    """Archive the landed records by date, write the missing offset ranges, and report on each partition."""
+    landed = messages(spark, folder)
+    archive_records(landed, archive or work_folder(spark, "raw-archive"))
+    missing_ranges(landed).write.parquet(
+        missing or work_folder(spark, "missing-offsets"))
+    return delivery_report(landed)
+
+
+def topic_field_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field name and JSON type found in the landed records."""
+    return topic_fields(messages(spark, folder))
+
+
+def quarantine_replay_job(spark: SparkSession, folder: str, topic=None, quarantine: str | None = None) -> DataFrame:
+    """Publish the rejected records whose event time can be repaired; the others go to the quarantine table."""
+    topic = topic or FolderTopic(work_folder(spark, "replayed"), RAW_TOPIC)
+    split = materialize(split_quarantine(rejected_messages(messages(spark, folder))), work_folder(spark, "quarantine-split"))
+    still_quarantined(split).write.mode("append").parquet(quarantine or work_folder(spark, "quarantine"))
+    repaired = repaired_payments(split)
+    publish(encode_payments(repaired), topic)
+    return repaired
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 # Every landed record with its decoded fields and whether decoding keeps it.
@@ -230,6 +257,72 @@ SELECT * FROM m
 WHERE window_end <= (SELECT MAX(event_time) FROM kept) - INTERVAL 5 SECOND
 """
 
+# The same, over payments counted once: copies agree in id and content or, without an id, in their place.
+DISTINCT_CLOSED_WINDOW_METRICS_SQL = f"""
+WITH {DECODED_RECORDS_CTE},
+once AS (
+  SELECT DISTINCT payment_id, bank_code, amount, payment_type, status, event_time,
+         CASE WHEN payment_id IS NULL THEN kafka_partition END AS p,
+         CASE WHEN payment_id IS NULL THEN kafka_offset END AS o
+  FROM flagged WHERE __kept),
+m AS (
+  SELECT bank_code,
+         time_bucket(INTERVAL 10 SECOND, event_time, TIMESTAMP '1970-01-01') AS window_start,
+         time_bucket(INTERVAL 10 SECOND, event_time, TIMESTAMP '1970-01-01') + INTERVAL 10 SECOND AS window_end,
+         SUM(amount) AS total_amount,
+         CAST(COUNT(*) FILTER (WHERE status = 'SUCCESS') AS BIGINT) AS success_count,
+         CAST(COUNT(*) FILTER (WHERE status = 'FAILED') AS BIGINT) AS failed_count
+  FROM once GROUP BY ALL)
+SELECT * FROM m WHERE window_end <= (SELECT MAX(event_time) FROM once) - INTERVAL 5 SECOND
+"""
+
+# What the raw topic delivered, per partition.
+DELIVERY_REPORT_SQL = """
+SELECT kafka_partition, MIN(kafka_offset) AS first_offset, MAX(kafka_offset) AS last_offset,
+       COUNT(DISTINCT kafka_offset) AS records, COUNT(*) - COUNT(DISTINCT kafka_offset) AS repeated_rows,
+       MAX(kafka_offset) - MIN(kafka_offset) + 1 - COUNT(DISTINCT kafka_offset) AS missing_offsets
+FROM payment_messages GROUP BY kafka_partition
+"""
+
+# Names and types of the top-level fields of all valid JSON objects.
+TOPIC_FIELDS_SQL = f"""
+WITH {DECODED_RECORDS_CTE},
+named AS (SELECT broker_time, __js, unnest(json_keys(__js)) AS field FROM flagged WHERE __js IS NOT NULL),
+typed AS (
+  SELECT broker_time, field,
+         CASE json_type(__js, '$."' || replace(field, '"', '\"') || '"')
+              WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+              WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+  FROM named)
+SELECT field, json_type, COUNT(*) AS records, MIN(broker_time) AS first_seen, MAX(broker_time) AS last_seen,
+       field IN ('payment_id', 'bank_code', 'amount', 'payment_type', 'status', 'event_time') AS declared
+FROM typed GROUP BY field, json_type
+"""
+
+# Rejected records whose event time can be repaired, each once.
+REPAIRED_PAYMENTS_SQL = rf"""
+WITH {DECODED_RECORDS_CTE},
+times AS (
+  SELECT *, json_type(__js, '$.event_time') AS kind, json_extract_string(__js, '$.event_time') AS t
+  FROM flagged WHERE NOT __kept AND __js IS NOT NULL),
+parts AS (
+  SELECT *, regexp_extract(t, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[T ]([0-9:]{{8}})(\.[0-9]{{1,9}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?$',
+                           ['day', 'clock', 'fraction', 'zone']) AS x
+  FROM times),
+repaired AS (
+  SELECT *, CASE
+    WHEN kind IN ('UBIGINT', 'BIGINT') THEN make_timestamp(CAST(t AS BIGINT) * 1000)
+    WHEN kind = 'VARCHAR' AND x.day <> '' THEN
+      TRY_CAST(x.day || ' ' || x.clock AS TIMESTAMP)
+      + to_milliseconds(CAST(rpad(substr(x.fraction, 2, 3), 3, '0') AS INTEGER))
+      - CASE WHEN length(x.zone) = 6
+             THEN to_minutes(CAST(x.zone[1] || '1' AS INTEGER) * (CAST(x.zone[2:3] AS INTEGER) * 60 + CAST(x.zone[5:6] AS INTEGER)))
+             ELSE to_minutes(0) END END AS repaired_time
+  FROM parts)
+SELECT DISTINCT kafka_partition, kafka_offset, payment_id, bank_code, amount, payment_type, status, repaired_time AS event_time
+FROM repaired WHERE repaired_time IS NOT NULL
+"""
+
 # What a stream over six equal spans of broker time has not stored: payments whose
 # window an earlier span has closed, and windows still open at its end.
 DECODED_LOST_PAYMENTS_SQL = f"""

@@ -11,9 +11,9 @@ goes through Python per record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from paystream.functions.codec import (
     alert_json, decode_amount, payment_json, utf8_bytes, valid_json_object_text,
@@ -32,6 +32,31 @@ _KEPT = "__kept"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# Ends the list that a value is parsed in, see ``json_object``.
+_END = "__end"
+
+# A number with a fraction or an exponent in a text field. The parser would
+# write it anew (12.50 as 12.5), so it is put in quotes first.
+_TEXT_FIELDS = "|".join(f.name for f in WIRE_VALUE_SCHEMA.fields if isinstance(f.dataType, StringType) and f.name != "event_time")
+_TEXT_NUMBER = (rf'("(?:{_TEXT_FIELDS})"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=\s*[,}}])')
+
+
+def json_object(text: Column, schema: DataType) -> Column:
+    """One JSON object as ``schema`` (a struct, or a map from names to values), or NULL if the text is anything else.
+
+    A parser stops at the end of the first object, whatever follows. The text
+    is therefore read as the first of two list elements; the second holds a
+    hash of the text, which no text can contain itself. Only a text that is one
+    object from end to end leaves both in place.
+    """
+    mark = F.xxhash64(text).cast("string")
+    if isinstance(schema, StructType):
+        schema = StructType([*schema.fields, StructField(_END, StringType())])
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]')), ArrayType(schema), STRICT_JSON)
+    return F.transform(F.array(listed), lambda x: F.when(
+        (F.size(x) == 2) & (F.get(x, F.lit(1))[_END].cast("string") == mark), x[0]))[0]
+
+
 def _with_decoded(messages: DataFrame, value_col: str) -> DataFrame:
     """Every record with the six decoded columns and a keep flag.
 
@@ -41,13 +66,11 @@ def _with_decoded(messages: DataFrame, value_col: str) -> DataFrame:
     it with a second copy of ``from_json``.
     """
     raw = F.col(value_col)
-    text = F.when(valid_json_object_text(raw), raw.cast("string"))
-    wire_fields = [f"{_PARSED}_{f.name}" for f in WIRE_VALUE_SCHEMA.fields]
-    wire_schema = StructType([StructField(n, f.dataType) for n, f in zip(wire_fields, WIRE_VALUE_SCHEMA.fields)])
-    # A parser stops at the end of the first object. Read as the first of two
-    # array elements, an object with anything behind it no longer parses.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(WIRE_VALUE_SCHEMA), STRICT_JSON)
-    parsed = F.transform(F.array(listed), lambda x: F.when(F.size(x) == 2, x[0]).cast(wire_schema))
+    text = F.regexp_replace(F.when(valid_json_object_text(raw), raw.cast("string")), _TEXT_NUMBER, '$1"$2"')
+    wire_fields = [f"{_PARSED}_{f.name}" for f in WIRE_VALUE_SCHEMA.fields] + [_END]
+    wire_schema = StructType([StructField(n, f.dataType) for n, f in zip(
+        wire_fields, [*WIRE_VALUE_SCHEMA.fields, StructField(_END, StringType())])])
+    parsed = F.array(json_object(text, WIRE_VALUE_SCHEMA).cast(wire_schema))
     expanded = messages.select("*", F.inline(parsed))
 
     def field(name: str):

@@ -22,7 +22,8 @@ from pyspark.sql.types import TimestampNTZType
 
 from paystream.functions.time import ntz_to_instant
 from paystream.operators.windows import DEFAULT_WINDOW, window_metrics
-from paystream.sources.wire import decode_payments
+from paystream.schemas import PAYMENT_COLUMNS
+from paystream.sources.wire import decode_payments, decode_with_source
 from paystream.streaming.sinks import fan_out
 
 DEFAULT_DELAY = "5 seconds"
@@ -64,7 +65,12 @@ def start_metrics_stream(payments: DataFrame, sinks: list, checkpoint: str,
     let the watermark advance once more, and stop. A long-running job passes
     e.g. ``{"processingTime": "10 seconds"}``.
     """
-    metrics = closed_window_metrics(payments, settings)
+    return start_window_stream(closed_window_metrics(payments, settings), sinks, checkpoint, trigger, name)
+
+
+def start_window_stream(metrics: DataFrame, sinks: list, checkpoint: str, trigger: dict | None = None,
+                        name: str | None = None) -> StreamingQuery:
+    """Hand each batch of closed windows to every sink."""
     writer = (metrics.writeStream.outputMode("append")
               .foreachBatch(fan_out(sinks))
               .option("checkpointLocation", checkpoint)
@@ -85,6 +91,31 @@ def start_payment_stream(records: DataFrame, sinks: list, checkpoint: str,
     return start_metrics_stream(decode_payments(records), sinks, checkpoint, settings, trigger, name)
 
 
+def distinct_payments(records: DataFrame, settings: StreamSettings = StreamSettings()) -> DataFrame:
+    """Decoded payments of a record stream, each once however often it was sent or landed.
+
+    Records that agree in a payment id and all other fields are one payment.
+    Without an id, a record is known by its partition and offset alone, so a
+    source that has neither can't tell such payments apart. A payment is
+    remembered until its window closes; after that, any copy is late and
+    counts nowhere.
+    """
+    decoded = watermarked(decode_with_source(records, keep=("kafka_partition", "kafka_offset")), settings.delay)
+    place = F.when(F.col("payment_id").isNull(), F.struct("kafka_partition", "kafka_offset"))
+    # The window is part of the key and the only column with a watermark, so it decides when a key is forgotten.
+    keyed = decoded.select(*PAYMENT_COLUMNS, place.alias("place"), F.window(_EVENT_TS, settings.window).alias("window"))
+    return (keyed.dropDuplicates([*PAYMENT_COLUMNS, "place", "window"])
+            .select(*PAYMENT_COLUMNS, F.window_time("window").alias(_EVENT_TS)))
+
+
+def start_exactly_once_stream(records: DataFrame, sinks: list, checkpoint: str,
+                              settings: StreamSettings = StreamSettings(),
+                              trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """Start the full job over a stream of raw topic records, counting each payment once."""
+    metrics = window_metrics(distinct_payments(records, settings), settings.window, time_col=_EVENT_TS)
+    return start_window_stream(metrics, sinks, checkpoint, trigger, name)
+
+
 @contextmanager
 def state_partitions(spark, count: int | None = None):
     """Start a stream with ``count`` state partitions, by default one per core, kept in RocksDB.

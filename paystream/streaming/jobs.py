@@ -22,7 +22,7 @@ from paystream.sources.tables import MESSAGES, PAYMENTS, stream_parquet, stream_
 from paystream.sources.topics import FolderTopic, publish, read_records, stream_messages
 from paystream.sources.wire import ALERT_TOPIC, RAW_TOPIC, decode_payments, encode_payments
 from paystream.streaming.job import (
-    StreamSettings, run_until_done, start_metrics_stream, start_payment_stream, state_partitions,
+    StreamSettings, run_until_done, start_exactly_once_stream, start_metrics_stream, start_payment_stream, state_partitions,
 )
 from paystream.streaming.sinks import AlertSink, DebugSink, MetricsSink
 
@@ -97,6 +97,19 @@ def payment_stream_job(spark: SparkSession, folder: str, store=None, alerts_topi
     return read_metrics(spark, store)
 
 
+def exactly_once_stream_job(spark: SparkSession, folder: str, store=None, alerts_topic=None,
+                            checkpoint: str | None = None) -> DataFrame:
+    """The stream job with resends and records landed twice counted once; returns the metrics table."""
+    store = store or ParquetTable(work_folder(spark, "once-metrics"))
+    alerts_topic = alerts_topic or FolderTopic(work_folder(spark, "once-alerts"), ALERT_TOPIC)
+    ensure_metrics_table(spark, store)
+    with state_partitions(spark):
+        run_until_done(start_exactly_once_stream(
+            landed_records_stream(spark, folder), [MetricsSink(store), AlertSink(alerts_topic)],
+            checkpoint or work_folder(spark, "once-checkpoint")))
+    return read_metrics(spark, store)
+
+
 def in_arrivals(records: DataFrame, count: int) -> list[DataFrame]:
     """Raw records cut into ``count`` equal spans of broker time; those without a time are in the first."""
     micros = F.unix_micros("broker_time")

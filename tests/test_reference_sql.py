@@ -28,6 +28,10 @@ CASES = [
     (raw.late_arrivals_job, raw.LATE_ARRIVALS_SQL),
     (raw.late_arrivals_by_bank_job, raw.LATE_ARRIVALS_BY_BANK_SQL),
     (lambda s, f: raw.payment_backfill_job(s, f, print_rows=False), raw.DECODED_WINDOW_METRICS_SQL),
+    (raw.raw_archive_job, raw.DELIVERY_REPORT_SQL),
+    (raw.topic_field_inventory_job, raw.TOPIC_FIELDS_SQL),
+    (raw.quarantine_replay_job, raw.REPAIRED_PAYMENTS_SQL),
+    (stream_jobs.exactly_once_stream_job, raw.DISTINCT_CLOSED_WINDOW_METRICS_SQL),
     (store_jobs.stored_failure_rates_job, store_jobs.STORED_FAILURE_RATES_SQL),
     (store_jobs.stored_failure_alerts_job, store_jobs.STORED_FAILURE_ALERTS_SQL),
     (store_jobs.stored_metrics_duplicates_job, store_jobs.STORED_DUPLICATE_WINDOWS_SQL),

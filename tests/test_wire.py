@@ -61,6 +61,8 @@ def test_well_formed(spark):
     (altered(amount=None), "amount", None),
     (altered(amount=...), "amount", None),
     (altered(bank_code=7), "bank_code", "7"),
+    (altered(bank_code=7).replace(": 7", ": 12.50"), "bank_code", "12.50"),
+    (altered(payment_id=7, note='"payment_id": 1.50,').replace(": 7", " : 1e3 "), "payment_id", "1e3"),
     (altered(bank_code="hdfc "), "bank_code", "hdfc "),
     (altered(bank_code="ÅLBK"), "bank_code", "ÅLBK"),
     (altered(bank_code=None), "bank_code", None),
@@ -92,6 +94,10 @@ def test_kept_with_field(spark, value, field, expected):
     "null",
     "{}",
     "[" + json.dumps(SAMPLE) + "]",
+    json.dumps(SAMPLE) + ",{}]",
+    json.dumps(SAMPLE) + ",{}] junk",
+    json.dumps(SAMPLE) + ',{"__end":"0"}]',
+    altered(bank_code=7).replace(": 7", ": 012.50"),
     "plain text",
     b"\xff\xfe" + json.dumps(SAMPLE).encode("utf-8"),
     json.dumps(SAMPLE).replace('"', "'"),
