@@ -75,6 +75,27 @@ def failure_alerts(metrics: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFrame
                     failure_rate(failed, success).alias("failure_rate")))
 
 
+def daily_report(payments: DataFrame) -> DataFrame:
+    """Payments, amounts and failure rate per day, bank and type, with subtotals per bank and per day.
+
+    ``level`` tells a subtotal ('bank', 'day') from a group whose bank or type
+    is NULL itself. Payments are added up once, per 'type'; the subtotals come
+    from those few rows.
+    """
+    amount, status, keys = F.col("amount"), F.col("status"), ["day", "bank_code", "payment_type"]
+    counts = (payments.where("event_time is not null")
+              .groupBy(F.to_date("event_time").alias("day"), "bank_code", "payment_type")
+              .agg(F.count("*").alias("payments"), F.sum(amount).alias("total_amount"),
+                   F.sum(F.when(status == SUCCESS, amount)).alias("success_amount"),
+                   F.count_if(status == SUCCESS).alias("success_count"), F.count_if(status == FAILED).alias("failed_count")))
+    values = [c for c in counts.columns if c not in keys]
+    level = F.when(F.grouping("bank_code") == 1, "day").when(F.grouping("payment_type") == 1, "bank").otherwise("type")
+    columns = [F.col(key) for key in keys]
+    return (counts.groupingSets([columns, columns[:2], columns[:1]], *columns)
+            .agg(level.alias("level"), *[F.sum(c).alias(c) for c in values])
+            .select("level", *keys, *values, failure_rate(F.col("failed_count"), F.col("success_count")).alias("failure_rate")))
+
+
 def bank_alert_summary(metrics: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFrame:
     """Per bank: windows with traffic, alerting windows, worst rate, first and last alert.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paystream.functions.rates import DEFAULT_THRESHOLD
 from paystream.operators.windows import (
-    DEFAULT_WINDOW, bank_alert_summary, failure_alerts, failure_rates, outage_episodes,
+    DEFAULT_WINDOW, bank_alert_summary, daily_report, failure_alerts, failure_rates, outage_episodes,
     register_metrics_view, window_metrics,
 )
 from paystream.schemas import ALERT_SCHEMA
@@ -109,6 +109,11 @@ def alerts_from_records(records: DataFrame) -> DataFrame:
     ).select(*[F.col(f.name).cast(f.dataType) for f in ALERT_SCHEMA.fields])
 
 
+def daily_payment_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments of each day per bank and type, with subtotals."""
+    return daily_report(payments(spark, folder))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 WINDOW_METRICS_10S_SQL = """
@@ -223,3 +228,16 @@ SELECT bank_code,
        MAX(CAST(f AS DOUBLE) / (f + s)) AS max_failure_rate
 FROM n GROUP BY bank_code, episode
 """
+
+DAILY_REPORT_SQL = """
+SELECT CASE WHEN GROUPING(bank_code) = 1 THEN 'day' WHEN GROUPING(payment_type) = 1 THEN 'bank' ELSE 'type' END AS level,
+       CAST(event_time AS DATE) AS day, bank_code, payment_type,
+       COUNT(*) AS payments, SUM(amount) AS total_amount,
+       SUM(amount) FILTER (WHERE status = 'SUCCESS') AS success_amount,
+       COUNT(*) FILTER (WHERE status = 'SUCCESS') AS success_count,
+       COUNT(*) FILTER (WHERE status = 'FAILED') AS failed_count,
+       COUNT(*) FILTER (WHERE status = 'FAILED') / NULLIF(COUNT(*) FILTER (WHERE status IN ('SUCCESS', 'FAILED')), 0) AS failure_rate
+FROM payments WHERE event_time IS NOT NULL
+GROUP BY GROUPING SETS ((CAST(event_time AS DATE), bank_code, payment_type), (CAST(event_time AS DATE), bank_code),
+                        (CAST(event_time AS DATE)))
+"""

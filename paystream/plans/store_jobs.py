@@ -18,8 +18,8 @@ from paystream.operators.windows import window_metrics
 from paystream.plans.reports import payments
 from paystream.session import work_folder
 from paystream.sources.store import (
-    ParquetTable, append_metrics, count_metrics_rows, ensure_metrics_table, read_metrics,
-    write_metrics_table,
+    ParquetTable, append_metrics, compact_metrics, count_metrics_rows, ensure_metrics_table, read_metrics,
+    read_metrics_by_day, write_metrics_table,
 )
 from paystream.sources.tables import METRICS, materialize, table_path
 
@@ -71,6 +71,19 @@ def stored_metrics_distinct_job(spark: SparkSession, folder: str, target=None) -
     return read_metrics(spark, target)
 
 
+def metrics_store_compaction_job(spark: SparkSession, folder: str, target=None) -> DataFrame:
+    """Compact a metrics table into one partition per day and read it back with the day.
+
+    Without a ``target``, the landed table is copied into a new one first,
+    since tables in ``folder`` are only read.
+    """
+    if target is None:
+        target = ParquetTable(work_folder(spark, "metrics-compact"))
+        append_metrics(stored(spark, folder), target)
+    compact_metrics(spark, target)
+    return read_metrics_by_day(spark, target)
+
+
 def metrics_merge_upsert_job(spark: SparkSession, folder: str, target=None) -> DataFrame:
     """Upsert fresh 10-second window metrics of the payments into the store.
 
@@ -160,3 +173,8 @@ WHERE NOT EXISTS (SELECT 1 FROM fresh f
 UNION ALL
 SELECT * FROM fresh
 """
+
+# Every stored row with the day its window begins on.
+STORED_ROWS_BY_DAY_SQL = """
+SELECT *, CAST(window_start AS DATE) AS window_date FROM payment_metrics
+"""

@@ -21,10 +21,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from paystream.schemas import METRICS_COLUMNS, METRICS_SCHEMA
 from paystream.session import path_exists, work_folder
-from paystream.sources.folders import committed_paths, make_table, read_folder, write_once
+from paystream.sources.folders import committed_paths, compact_folder, is_compact, make_table, read_folder, write_once
+
+WINDOW_DATE = "window_date"
 
 
 @dataclass(frozen=True)
@@ -105,6 +108,38 @@ def read_metrics(spark: SparkSession, target, partitions: dict | None = None) ->
     return _metrics_columns(reader.load())
 
 
+def compact_metrics(spark: SparkSession, target: ParquetTable) -> None:
+    """Rewrite what many appends left behind into one partition for each day.
+
+    Every row stays as it is, repeats included. Readers see each row once, also
+    while this runs. Days are split into files of the size that
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` names.
+    """
+    def write(folder: str) -> None:
+        (read_metrics(spark, target).withColumn(WINDOW_DATE, F.to_date("window_start"))
+         .hint("rebalance", WINDOW_DATE).write.partitionBy(WINDOW_DATE).parquet(folder))
+
+    compact_folder(spark, target.path, write)
+
+
+def read_metrics_by_day(spark: SparkSession, target: ParquetTable) -> DataFrame:
+    """The whole table with ``window_date``, the day a window begins on.
+
+    A filter on it skips the other days of compacted data unread.
+    """
+    schema = StructType([*METRICS_SCHEMA.fields, StructField(WINDOW_DATE, DateType())])
+    paths = committed_paths(spark, target.path)
+    compact = [path for path in paths if is_compact(path)]
+    rest = [path for path in paths if path not in compact]
+    found = spark.createDataFrame([], schema)
+    if compact:
+        found = spark.read.schema(schema).parquet(*compact)
+    if rest:
+        others = spark.read.schema(METRICS_SCHEMA).option("recursiveFileLookup", "true").parquet(*rest)
+        found = found.unionByName(others.withColumn(WINDOW_DATE, F.to_date("window_start")))
+    return found
+
+
 def write_metrics_table(spark: SparkSession, metrics: DataFrame, target) -> None:
     """Write ``metrics`` as the whole content of a new metrics table.
 

@@ -35,6 +35,8 @@ CASES = [
     (store_jobs.stored_failure_rates_job, store_jobs.STORED_FAILURE_RATES_SQL),
     (store_jobs.stored_failure_alerts_job, store_jobs.STORED_FAILURE_ALERTS_SQL),
     (store_jobs.stored_metrics_duplicates_job, store_jobs.STORED_DUPLICATE_WINDOWS_SQL),
+    (reports.daily_payment_report_job, reports.DAILY_REPORT_SQL),
+    (store_jobs.metrics_store_compaction_job, store_jobs.STORED_ROWS_BY_DAY_SQL),
     (store_jobs.stored_metrics_distinct_job, store_jobs.STORED_DISTINCT_ROWS_SQL),
     (store_jobs.stored_metrics_resolved_job, store_jobs.STORED_RESOLVED_SQL),
     (store_jobs.stored_metrics_load_check_job, store_jobs.STORED_ROW_COUNT_SQL),
