@@ -9,8 +9,10 @@ from paystream.operators.stored import (
     distinct_metrics, lost_payments, merge_metrics, resolved_metrics, row_count, stored_duplicates,
 )
 from paystream.schemas import METRICS_SCHEMA
+from paystream.sources.folders import committed_paths, compact_folder
 from paystream.sources.store import (
-    JdbcTable, ParquetTable, append_metrics, ensure_metrics_table, read_metrics, write_metrics_table,
+    JdbcTable, ParquetTable, append_metrics, compact_metrics, ensure_metrics_table, read_metrics, read_metrics_by_day,
+    write_metrics_table,
 )
 
 W0, W10, W20 = ts("2026-03-02 00:00:00"), ts("2026-03-02 00:00:10"), ts("2026-03-02 00:00:20")
@@ -161,3 +163,35 @@ def test_new_table_shows_its_columns_to_any_reader(spark, tmp_path):
     ensure_metrics_table(spark, ParquetTable(path))
     plain = spark.read.parquet(path)
     assert plain.columns == [f.name for f in METRICS_SCHEMA.fields] and plain.count() == 0
+
+
+def test_compaction_switches_readers_at_once_and_keeps_every_row(spark, tmp_path):
+    table = ParquetTable(str(tmp_path / "metrics"))
+    ensure_metrics_table(spark, table)
+    late = [("HDFC", ts("2026-03-01 23:59:55"), ts("2026-03-02 00:00:05"), 1.0, 1, 0)]
+    rows = spark.createDataFrame(STORED + late, METRICS_SCHEMA)
+    for tag in ("a", "b"):
+        append_metrics(rows, table, batch_tag=tag)
+    expected = rows_of(rows.union(rows))
+
+    def fail(folder):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+        raise RuntimeError("stopped before the switch")
+
+    with pytest.raises(RuntimeError):
+        compact_folder(spark, table.path, fail)
+    assert rows_of(read_metrics(spark, table)) == expected
+
+    compact_metrics(spark, table)
+    paths = committed_paths(spark, table.path)
+    assert len(paths) == 1 and rows_of(read_metrics(spark, table)) == expected
+    compact_metrics(spark, table)
+    assert committed_paths(spark, table.path) == paths
+
+    # A replayed batch is known although its first write has been replaced; a new one is added.
+    append_metrics(rows, table, batch_tag="b")
+    append_metrics(spark.createDataFrame(late, METRICS_SCHEMA), table, batch_tag="c")
+    days = {str(r.window_date): r["count"] for r in read_metrics_by_day(spark, table).groupBy("window_date").count().collect()}
+    assert days == {"2026-03-01": 3, "2026-03-02": 2 * len(STORED)}
+    compact_metrics(spark, table)
+    assert len(committed_paths(spark, table.path)) == 1 and read_metrics(spark, table).count() == 2 * len(STORED) + 3

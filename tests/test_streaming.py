@@ -16,8 +16,11 @@ from paystream.schemas import MESSAGE_SCHEMA, PAYMENT_SCHEMA
 from paystream.sources.store import ParquetTable, ensure_metrics_table, read_metrics
 from paystream.sources.tables import stream_parquet
 from paystream.sources.topics import FolderTopic, read_records
-from paystream.streaming.job import run_until_done, start_metrics_stream, start_payment_stream
+from paystream.streaming.job import (
+    run_until_done, start_exactly_once_stream, start_metrics_stream, start_payment_stream,
+)
 from paystream.streaming.jobs import stream_lost_payments_job
+from paystream.streaming.late import LateRouter, reconcile, start_late_routing
 from paystream.streaming.sinks import AlertSink, DebugSink, MetricsSink
 
 BASE = datetime(2024, 1, 1)
@@ -212,3 +215,58 @@ def test_lost_payments_include_those_that_arrive_after_their_window_closed(spark
     spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "payment_messages.parquet"))
     assert set(rows_of(stream_lost_payments_job(spark, str(tmp_path)))) == {
         ("HDFC", at(0), at(10), True, 1, 0, 12.0), ("HDFC", at(50), at(60), False, 1, 0, 13.0)}
+
+
+def land_records(spark, landing, rows):
+    """Made-up raw records: (offset, payment id, second, status)."""
+    spark.createDataFrame([("payments.raw", 0, offset, None, b"HDFC", json.dumps(
+        {"payment_id": payment, "bank_code": "HDFC", "amount": 1.0, "status": status,
+         "event_time": at(second).isoformat(timespec="milliseconds")}).encode())
+        for offset, payment, second, status in rows], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+
+def test_a_resend_in_a_later_batch_counts_once(spark, tmp_path):
+    landing, store = str(tmp_path / "landing"), ParquetTable(str(tmp_path / "metrics"))
+    ensure_metrics_table(spark, store)
+    # Sent again and landed again; changed content; no id, once landed twice and once sent twice; then the end.
+    batches = [[(0, "p1", 1, "SUCCESS"), (1, None, 2, "SUCCESS"), (2, "p2", 3, "FAILED")],
+               [(3, "p1", 1, "SUCCESS"), (1, None, 2, "SUCCESS"), (4, None, 2, "SUCCESS"), (5, "p2", 3, "SUCCESS")],
+               [(6, "p1", 1, "SUCCESS"), (7, "p9", 30, "SUCCESS")], [(8, "p1", 1, "SUCCESS")]]
+    for rows in batches:
+        land_records(spark, landing, rows)
+        run_until_done(start_exactly_once_stream(stream_parquet(spark, landing, MESSAGE_SCHEMA), [MetricsSink(store)],
+                                                 str(tmp_path / "checkpoint")))
+    assert rows_of(read_metrics(spark, store)) == {("HDFC", at(0), at(10), 5.0, 4, 1): 1}
+
+
+class _StopOnce(LateRouter):
+    """Fails after the first batch's tables are written, before the stream commits it."""
+
+    def write(self, batch, batch_id):
+        super().write(batch, batch_id)
+        raise RuntimeError("stopped before the commit")
+
+
+def test_late_payments_are_kept_and_a_replayed_batch_counts_once(spark, tmp_path):
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    store = ParquetTable(str(tmp_path / "metrics"))
+    ensure_metrics_table(spark, store)
+    router = LateRouter(str(tmp_path / "routed"), store)
+    stream = lambda: stream_parquet(spark, landing, MESSAGE_SCHEMA)
+    land_records(spark, landing, [(0, "a", 1, "SUCCESS"), (1, "b", 15, "FAILED")])
+    with pytest.raises(Exception, match="stopped before the commit"):
+        run_until_done(start_late_routing(stream(), _StopOnce(router.folder, store), checkpoint))
+    for rows in ([], [(2, "c", 2, "FAILED"), (3, "d", 12, "SUCCESS"), (4, "e", 26, "SUCCESS")], [(5, "f", 19, "SUCCESS")]):
+        if rows:
+            land_records(spark, landing, rows)
+        run_until_done(start_late_routing(stream(), router, checkpoint))
+    late, in_time = (rows_of(router.payments(spark, kept).select("payment_id")) for kept in (True, False))
+    assert late == {("c",): 1, ("f",): 1} and in_time == {(name,): 1 for name in "abde"}
+    windows = {("HDFC", at(0), at(10), 1.0, 1, 0): 1, ("HDFC", at(10), at(20), 2.0, 1, 1): 1}
+    assert rows_of(read_metrics(spark, store)) == windows
+
+    repaired = ParquetTable(str(tmp_path / "repaired"))
+    lost = reconcile(router, spark.read.schema(MESSAGE_SCHEMA).parquet(landing), repaired)
+    assert rows_of(lost) == {("HDFC", at(0), at(10), True, 1, 0, 1, 1.0): 1, ("HDFC", at(10), at(20), True, 1, 1, 0, 1.0): 1}
+    assert rows_of(read_metrics(spark, repaired)) == {
+        ("HDFC", at(0), at(10), 2.0, 1, 1): 1, ("HDFC", at(10), at(20), 3.0, 2, 1): 1}
