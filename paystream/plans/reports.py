@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.functions.rates import DEFAULT_THRESHOLD
+from paystream.operators.sketches import payment_summaries, rolling_distinct, summary_error
 from paystream.operators.windows import (
     DEFAULT_WINDOW, bank_alert_summary, daily_report, failure_alerts, failure_rates, outage_episodes,
     register_metrics_view, window_metrics,
@@ -114,6 +115,18 @@ def daily_payment_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return daily_report(payments(spark, folder))
 
 
+def rolling_distinct_payments_job(spark: SparkSession, folder: str, summaries: str | None = None,
+                                  errors: str | None = None) -> DataFrame:
+    """Distinct payments of each bank's last 24 hours, hour by hour, from stored summaries.
+
+    The summaries and their measured error are written as tables of their own.
+    """
+    landed = payments(spark, folder)
+    stored = materialize(payment_summaries(landed), summaries or work_folder(spark, "payment-summaries"))
+    summary_error(landed, stored).write.parquet(errors or work_folder(spark, "summary-errors"))
+    return rolling_distinct(stored)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 WINDOW_METRICS_10S_SQL = """
