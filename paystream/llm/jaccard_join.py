@@ -12,15 +12,16 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystream.llm.components import components
 from paystream.llm.inputs import map_batches, read_table, small_batches, staged, texts_of
-from paystream.llm.shingles import ODD, Signatures, linked, scrambled, shingle_set
+from paystream.llm.shingles import ODD, RANGE_BITS, Signatures, linked, scrambled, shingle_set
 
 FREQUENT_SHARE = 0.002
 CHUNK_SETS = 1000
+LAST_ID = (1 << 62) - 1
 
 
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
@@ -74,19 +75,40 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 seen.update(sets)
                 if not len(fresh):
                     continue
-                hashes = np.repeat(fresh, [len(s) for s in signed])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signed).view(np.int64)),
-                                                  pa.array(hashes.view(np.int64))], names=["signature", "hash"])
+                hashes = np.repeat(fresh, [len(s) for s, _ in signed])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate([s for s, _ in signed]).view(np.int64)), pa.array(hashes.view(np.int64)),
+                    pa.array(np.concatenate([n for _, n in signed]))], names=["signature", "hash", "needed"])
 
     # Leaders are found and joined back over one and the same shuffle. They grow
     # with the documents, so they are never broadcast.
-    signed = staged(docs.select("text").mapInArrow(sign, "signature bigint, hash bigint"), "set-signatures")
-    # Stating what is never NULL here keeps Spark from adding filters to one of the two only.
-    dealt = signed.where("signature is not null and hash is not null").repartition("signature")
-    leaders = (dealt.groupBy("signature").agg(F.min("hash").alias("leader"), F.max("hash").alias("last"))
-               .where("leader != last").select("signature", "leader"))
-    return components(dealt.join(leaders.hint("merge"), "signature")
-                      .select(F.col("hash").alias("a"), F.col("leader").alias("b")))
+    signed = staged(docs.select("text").mapInArrow(sign, "signature bigint, hash bigint, needed int"), "set-signatures")
+    # Both read the same columns with the same filters, or Spark would shuffle for each of them.
+    dealt = signed.where("signature is not null and hash is not null and needed is not null").repartition("signature")
+    leaders = (dealt.groupBy("signature").agg(F.min("hash").alias("leader"), F.max("hash").alias("last"), F.max("needed").alias("most"))
+               .where("leader != last and most > 0").select("signature", "leader"))
+    return components(telling_edges(dealt.join(leaders.hint("merge"), "signature")))
+
+
+def telling_edges(shared: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` from sets to leaders, without those that only unlike sets need.
+
+    ``shared`` has the ``signature``, ``hash``, ``needed`` and ``leader`` of every
+    signature that several sets have. Two similar sets have at least ``needed``
+    of them in common. A set that shares fewer in all is similar to none. Any
+    other may leave its loosest leaders, as long as that costs less than half
+    of the needed signatures: two similar sets then still keep one in common,
+    and with it a leader. Without this, passages that documents share would
+    chain most of a large corpus into one group.
+    """
+    own = Window.partitionBy("hash", "range")
+    ties = (shared.distinct().withColumn("range", F.col("signature").bitwiseAND((1 << RANGE_BITS) - 1))
+            .groupBy("hash", "range", "needed", "leader").agg(F.count("*").alias("n")))
+    left = F.sum(F.when(F.col("hash") != F.col("leader"), F.col("n")).otherwise(0)).over(
+        own.orderBy("n", "leader").rowsBetween(Window.unboundedPreceding, 0))
+    return (ties.withColumn("total", F.sum("n").over(own)).withColumn("left", left)
+            .where("hash != leader and total >= needed and 2 * left >= needed")
+            .select(F.col("hash").alias("a"), F.col("leader").alias("b")))
 
 
 def links_in_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
@@ -125,7 +147,8 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
 
     Documents are linked when their sets of ``size``-word shingles have a
     Jaccard similarity of at least ``percent``. NULL and empty texts have no
-    shingles and no links.
+    shingles and no links. An id has to stand for one text; a repeated row has
+    as many rows here.
     """
     docs = docs.select("doc_id", "text")
     described = staged(described_sets(docs, size), "shingle-sets")
@@ -141,6 +164,25 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each component, the one with the smallest ``doc_id``.
+
+    Of a row that is repeated exactly, one stays. Different texts under one id
+    are documents of their own; all but one get an id beyond LAST_ID for this.
+    """
+    text = F.xxhash64("text")
+    repeated = staged(docs.groupBy("doc_id").agg(F.min(text).alias("__text"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-ids")
+    rows = docs.withColumn("__row", F.col("doc_id"))
+    if not repeated.isEmpty():
+        own_id = F.xxhash64("doc_id", "text").bitwiseAND(LAST_ID).bitwiseOR(LAST_ID + 1)
+        rows = docs.join(repeated, "doc_id", "left").withColumn(
+            "__row", F.when(text != F.col("__text"), own_id).otherwise(F.col("doc_id")))
+        rows = staged(rows.where("__text is null").unionByName(rows.where("__text is not null").dropDuplicates(["__row"])), "told-apart")
+    found = jaccard_components(rows.select(F.col("__row").alias("doc_id"), "text"), size, percent)
+    gone = found.where("doc_id != component_id").select(F.col("doc_id").alias("__row"))
+    return rows.join(gone, "__row", "left_anti").select(*docs.columns)
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share nine tenths of their three-word shingles."""
     return jaccard_components(read_table(spark, folder, "documents", "doc_id", "text"), 3, 90)

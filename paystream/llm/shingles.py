@@ -8,6 +8,7 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
+RANGE_BITS = 8
 
 
 def scrambled(x: np.ndarray) -> np.ndarray:
@@ -39,8 +40,13 @@ class Signatures:
     that a set's size lies in; sets near the end of a range also sign for the
     next one. ``frequent`` members, which many sets share, are left out: they
     would make unlike sets sign alike. Some parts stay empty by chance. They are
-    not signed, for which there are more parts than the difference asks for;
-    only a set with more empty parts than that signs them too.
+    not signed, for which there are more parts than the difference asks for.
+    A set with more empty parts than that consists of frequent members mostly.
+    It also signs with all of its members, as any set like it does.
+
+    So similar sets share not one but many signatures. ``sign`` also returns how
+    many: a set that shares fewer with another one isn't similar to it. The last
+    RANGE_BITS bits of a signature tell its range.
     """
 
     def __init__(self, percent: int, frequent: np.ndarray):
@@ -53,23 +59,34 @@ class Signatures:
         own = bisect_left(self.ends, size)
         return [own, own + 1] if 100 * size >= self.percent * (self.ends[own] + 1) else [own]
 
-    def sign(self, members: np.ndarray) -> np.ndarray:
-        signatures = []
+    def sign(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Signatures, and for each the number of its range that any similar set shares at least."""
+        signatures, needed = [], []
         rare = members
         if len(self.frequent) and len(members):
             at = np.minimum(np.searchsorted(self.frequent, members), len(self.frequent) - 1)
             rare = members[self.frequent[at] != members]
-        weights = scrambled(rare + ODD)
-        for number in self.ranges(len(members)) if len(members) else []:
-            differing = (100 - self.percent) * 2 * self.ends[number] // (100 + self.percent)
+
+        def by_part(own: np.ndarray, differing: int, label: int, signs_empty: bool) -> bool:
             spare = 3 + differing // 6 if differing else 0
             parts = differing + 1 + spare
-            part = (rare % np.uint64(parts)).astype(np.int64)
+            part = (own % np.uint64(parts)).astype(np.int64)
             sums, held = np.zeros(parts, np.uint64), np.bincount(part, minlength=parts) > 0
-            np.add.at(sums, part, weights)
-            signed = scrambled(sums + ODD * (np.arange(parts, dtype=np.uint64) + np.uint64(1 + (number << 40))))
-            signatures.append(signed[held] if parts - held.sum() <= spare else signed)
-        return np.concatenate(signatures) if signatures else np.zeros(0, np.uint64)
+            np.add.at(sums, part, scrambled(own + ODD))
+            signed = scrambled(sums + ODD * (np.arange(parts, dtype=np.uint64) + np.uint64(1 + (label << 32))))
+            signed = signed >> np.uint64(RANGE_BITS) << np.uint64(RANGE_BITS) | np.uint64(label)
+            dense = bool(parts - held.sum() <= spare)
+            signatures.append(signed if signs_empty and not dense else signed[held])
+            needed.append(np.full(len(signatures[-1]), held.sum() - differing if dense else 1, np.int32))
+            return dense
+
+        for number in self.ranges(len(members)) if len(members) else []:
+            differing = (100 - self.percent) * 2 * self.ends[number] // (100 + self.percent)
+            if not by_part(rare, differing, number, False):
+                by_part(members, differing, number + (1 << RANGE_BITS - 1), True)
+        if not signatures:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        return np.concatenate(signatures), np.concatenate(needed)
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[int]:

@@ -181,13 +181,17 @@ def test_chat_turns_survive_control_strings(spark):
 
 
 def test_similar_sets_share_a_signature():
-    draw, signatures = np.random.default_rng(1), shingles.Signatures(80, np.zeros(0, np.uint64))
-    for size in [*range(1, 60), 300, 2000]:
+    draw = np.random.default_rng(1)
+    for size, share in [(size, share) for size in [*range(1, 60), 300, 2000] for share in (0, 0.3, 0.6, 0.9, 1)]:
         one = np.unique(draw.integers(0, 1 << 63, size).astype(np.uint64))
+        signatures = shingles.Signatures(80, one[draw.random(len(one)) < share])
         fewer = np.delete(one, np.arange(len(one) // 10))
         other = np.unique(np.append(fewer, draw.integers(0, 1 << 63, len(one) // 10).astype(np.uint64)))
         if 100 * len(np.intersect1d(one, other)) >= 80 * len(np.union1d(one, other)):
-            assert set(signatures.sign(one).tolist()) & set(signatures.sign(other).tolist())
+            (own, needed), (others, _) = signatures.sign(one), signatures.sign(other)
+            ranges = {int(signature) & 255: int(n) for signature, n in zip(own, needed)}
+            common = [int(signature) & 255 for signature in np.intersect1d(own, others)]
+            assert any(common.count(number) >= n > 0 for number, n in ranges.items())
 
 
 def test_components_equal_all_pairs(spark):
