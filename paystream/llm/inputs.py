@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paystream.session import work_folder
@@ -32,14 +33,15 @@ def staged(frame: DataFrame, name: str, *partition_by: str) -> DataFrame:
 
 def map_batches(frame: DataFrame, make: Callable[[pa.RecordBatch], Sequence], schema: str | StructType) -> DataFrame:
     """Apply ``make`` to each Arrow batch; it returns the columns of ``schema`` in order."""
-    names = StructType.fromDDL(schema).names if isinstance(schema, str) else schema.names
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_batches(batch):
                 columns = make(part)
+                # A column without values has to have its type as well.
                 yield pa.RecordBatch.from_arrays(
-                    [c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
+                    [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
 
     return frame.mapInArrow(run, schema)
 
