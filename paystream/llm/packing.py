@@ -142,14 +142,16 @@ class Places:
         return sequence, offset
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """The pieces of each document's ids (END_ID included), cut only where a document exceeds ``size``.
 
     ``part`` and ``place`` number the pieces of one length within a task; the
-    result has to be written before use, so that they stay as they are.
+    result has to be written before use, so that they stay as they are. With
+    ``with_ids`` each piece also has its token ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    names = [field.split()[0] for field in PIECES.split(", ")]
+    schema = PIECES + ", ids array<int>" * with_ids
+    names = [field.split()[0] for field in schema.split(", ")]
     kind = id_type(tokenizer)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,12 +164,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -
                     ids = np.append(np.frombuffer(packed, kind), END_ID).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), size)):
                         run = ids[start:start + size]
-                        rows.append((doc_id, piece, start, len(run), zlib.crc32(run.tobytes()), part, seen[len(run)]))
+                        rows.append((doc_id, piece, start, len(run), zlib.crc32(run.tobytes()), part, seen[len(run)],
+                                     *[run.astype(np.int32)] * with_ids))
                         seen[len(run)] += 1
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64())
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(),
+                         *[pa.list_(pa.int32())] * with_ids)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paystream.llm.huffman import HuffmanCode, code_lengths
 from paystream.llm.inputs import map_batches, read_table, staged
-from paystream.llm.tokens import cached_tokenizer, id_type, tokenizer_file
+from paystream.llm.tokens import cached_tokenizer, id_type, release_tokenizers, tokenizer_file
 from paystream.session import work_folder
 
 BLOCK_IDS = 1 << 18
@@ -44,6 +44,7 @@ def token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
 def id_counts(tokens: DataFrame, kind: str) -> np.ndarray:
     """How often each id occurs; each task sums its rows first, so only its distinct ids are sent."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tokenizers()
         total = np.zeros(1, np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
@@ -67,6 +68,7 @@ def write_archive(tokens: DataFrame, folder: str, kind: str) -> None:
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{folder}/code")
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tokenizers()
         code, number, names, parts, held, part = HuffmanCode(lengths), 0, [], [], 0, 0
 
         def block() -> pa.RecordBatch:
@@ -106,6 +108,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
               .select("part", "block", (F.col("before_part") + F.col("within")).alias("block_start")))
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tokenizers()
         code = HuffmanCode(lengths)
         for batch in batches:
             for row in range(batch.num_rows):

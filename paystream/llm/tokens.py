@@ -73,6 +73,11 @@ def cached_tokenizer(description: str) -> CachedTokenizer:
     return _LOADED[key]
 
 
+def release_tokenizers() -> None:
+    """Give back what this worker has learnt, for tasks that follow the encoding."""
+    _LOADED.clear()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The text of a tokenizer file; ``folder`` defaults to the environment's TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
