@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.llm.inputs import read_table, staged
-from paystream.llm.jaccard_join import jaccard_components
+from paystream.llm.jaccard_join import without_near_duplicates
 from paystream.llm.mixing import mix
 from paystream.llm.packing import pack, token_pieces
 from paystream.llm.personal_data import redact, train_tagger
@@ -25,9 +25,11 @@ def keep_content(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, keep the one with the smallest id."""
-    repeats = jaccard_components(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents that share four fifths of their five-word shingles, keep the one with the smallest id.
+
+    Exact repeats of a row leave as well; different texts under one id are judged on their own.
+    """
+    return without_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,8 +44,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the token ids of the documents into sequences of 2048."""
-    return pack(staged(token_pieces(docs, tokenizer_file("word_bpe_49k.json")), "token-pieces"))
+    """Pack the token ids of the documents into sequences of 2048.
+
+    A row is a run of ``ids`` with the ``offset`` at which it lies in ``sequence_id``.
+    """
+    return pack(staged(token_pieces(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True), "token-pieces"))
 
 
 STAGES = [
