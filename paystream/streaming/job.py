@@ -22,7 +22,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from paystream.functions.time import ntz_to_instant
 from paystream.operators.windows import DEFAULT_WINDOW, window_metrics
-from paystream.schemas import PAYMENT_COLUMNS
+from paystream.schemas import METRICS_SCHEMA, PAYMENT_COLUMNS
 from paystream.sources.wire import decode_payments, decode_with_source
 from paystream.streaming.sinks import fan_out
 
@@ -91,6 +91,22 @@ def start_payment_stream(records: DataFrame, sinks: list, checkpoint: str,
     return start_metrics_stream(decode_payments(records), sinks, checkpoint, settings, trigger, name)
 
 
+def start_metrics_folder_stream(records: DataFrame, folder: str, checkpoint: str,
+                                settings: StreamSettings = StreamSettings(),
+                                trigger: dict | None = None) -> StreamingQuery:
+    """Stream closed windows into a Parquet folder through Spark's file sink.
+
+    The sink lists the files of each batch in a log inside ``folder``, which
+    every Spark reader follows. A batch that runs again after a failure is
+    listed once, so its windows come once, whoever reads the folder.
+    """
+    metrics = closed_window_metrics(decode_payments(records), settings)
+    typed = metrics.select(*[F.col(f.name).cast(f.dataType) for f in METRICS_SCHEMA.fields])
+    return (typed.writeStream.format("parquet").outputMode("append")
+            .option("path", folder).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
 def distinct_payments(records: DataFrame, settings: StreamSettings = StreamSettings()) -> DataFrame:
     """Decoded payments of a record stream, each once however often it was sent or landed.
 

@@ -15,14 +15,15 @@ from paystream.operators.stored import lost_payments, row_count
 from paystream.operators.windows import failure_rates, window_metrics
 from paystream.plans.raw import messages
 from paystream.plans.reports import alerts_from_records, payments
-from paystream.schemas import DEBUG_SCHEMA, MESSAGE_SCHEMA
+from paystream.schemas import DEBUG_SCHEMA, MESSAGE_SCHEMA, METRICS_SCHEMA
 from paystream.session import work_folder
 from paystream.sources.store import ParquetTable, ensure_metrics_table, read_metrics
 from paystream.sources.tables import MESSAGES, PAYMENTS, stream_parquet, stream_table
 from paystream.sources.topics import FolderTopic, publish, read_records, stream_messages
 from paystream.sources.wire import ALERT_TOPIC, RAW_TOPIC, decode_payments, encode_payments
 from paystream.streaming.job import (
-    StreamSettings, run_until_done, start_exactly_once_stream, start_metrics_stream, start_payment_stream, state_partitions,
+    StreamSettings, run_until_done, start_exactly_once_stream, start_metrics_folder_stream, start_metrics_stream,
+    start_payment_stream, state_partitions,
 )
 from paystream.streaming.sinks import AlertSink, DebugSink, MetricsSink
 
@@ -155,17 +156,12 @@ def payment_stream_fanout_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_folder_sink_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed windows streamed into a Parquet folder, one sub-folder per batch.
-
-    Of a replayed batch, the folder read back holds one copy, so each window
-    comes once.
-    """
-    out = ParquetTable(work_folder(spark, "metrics-folder"))
-    records = landed_records_stream(spark, folder)
+    """Closed windows streamed into a Parquet folder that any Spark reader can use; a replayed batch counts once."""
+    out = work_folder(spark, "metrics-folder")
     with state_partitions(spark):
-        run_until_done(start_payment_stream(records, [MetricsSink(out)],
-                                            work_folder(spark, "folder-checkpoint")))
-    return read_metrics(spark, out)
+        run_until_done(start_metrics_folder_stream(landed_records_stream(spark, folder), out,
+                                                   work_folder(spark, "folder-checkpoint")))
+    return spark.read.schema(METRICS_SCHEMA).parquet(out)
 
 
 def orchestrated_payment_run_job(spark: SparkSession, folder: str) -> DataFrame:

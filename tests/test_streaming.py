@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from paystream.sources.store import ParquetTable, ensure_metrics_table, read_met
 from paystream.sources.tables import stream_parquet
 from paystream.sources.topics import FolderTopic, read_records
 from paystream.streaming.job import (
-    run_until_done, start_exactly_once_stream, start_metrics_stream, start_payment_stream,
+    run_until_done, start_exactly_once_stream, start_metrics_folder_stream, start_metrics_stream, start_payment_stream,
 )
 from paystream.streaming.jobs import stream_lost_payments_job
 from paystream.streaming.late import LateRouter, reconcile, start_late_routing
@@ -165,6 +166,21 @@ def test_batch_replayed_after_its_writes_counts_once(spark, tmp_path, with_rows,
         assert read_records(spark, alerts).count() == alerting > 0
 
 
+def test_metrics_folder_holds_a_replayed_batch_once(spark, tmp_path):
+    records, landing, out = raw_records(spark), str(tmp_path / "landing"), str(tmp_path / "metrics")
+    records.write.parquet(landing)
+    stream = lambda: stream_parquet(spark, landing, MESSAGE_SCHEMA)
+    run_until_done(start_metrics_folder_stream(stream(), out, str(tmp_path / "checkpoint")))
+    # A checkpoint as a failure leaves it: every batch is planned, and none is marked as done.
+    before = tmp_path / "before"
+    shutil.copytree(tmp_path / "checkpoint", before, ignore=lambda folder, names: (
+        names if folder.endswith(("commits", "state")) else []))
+    run_until_done(start_metrics_folder_stream(stream(), out, str(before)))
+    expected = closed_batch_windows(spark, records)
+    assert expected.count() > 0
+    assert rows_of(spark.read.parquet(out)) == rows_of(expected)
+
+
 def test_new_checkpoint_writes_everything_again(spark, tmp_path):
     records, store = raw_records(spark), ParquetTable(str(tmp_path / "metrics"))
     landing = str(tmp_path / "landing")
