@@ -14,9 +14,11 @@ import os
 import re
 import struct
 
+import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_PIECES = 900_000
+JOINED_PIECES = 200
 LETTER, NUMBER, SPACE = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", " \\t\\n\\x0b\\x0c\\r\\x85\\xa0"
 # Pieces of byte-level encoding, which keep the space before a word.
 SPACED_PIECES = re.compile(
@@ -24,7 +26,8 @@ SPACED_PIECES = re.compile(
 # Pieces of word-end encoding, which drops white space and lowers case.
 WORD_PIECES = re.compile(
     f"[{LETTER}]+|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[{NUMBER}]|[^{SPACE}{LETTER}{NUMBER}]+")
-NOT_LATIN = re.compile("[^\\x00-\\x1b\\x20-\\xff]")
+# Control signs that the library and the rules above take differently.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 def id_type(description: str) -> str:
@@ -40,9 +43,10 @@ class CachedTokenizer:
         self.tokenizer = Tokenizer.from_str(description)
         self.id_type = id_type(description)
         parts = json.loads(description)
-        self.pieces = WORD_PIECES if parts["model"].get("end_of_word_suffix") else SPACED_PIECES
-        special = [re.escape(t["content"]) for t in parts["added_tokens"]]
-        self.whole = re.compile("|".join([NOT_LATIN.pattern, *special]))
+        # What stands between new pieces that are encoded together: it always is a token of its own.
+        self.pieces, self.between = (WORD_PIECES, " | ") if parts["model"].get("end_of_word_suffix") else (SPACED_PIECES, "\n")
+        self.between_id, = self.tokenizer.encode(self.between, add_special_tokens=False).ids
+        self.uncut = [*SEPARATORS, *(t["content"] for t in parts["added_tokens"])]
         self.known: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
@@ -50,10 +54,33 @@ class CachedTokenizer:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return [struct.pack(f"<{len(ids)}{letter}", *ids) for ids in encoded]
 
+    def _new_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of pieces, most of them joined to longer texts, which cost the library less than single pieces."""
+        joined = [p for p in pieces if "|" not in p and not p.isspace()]
+        alone = list(set(pieces).difference(joined))
+        found = dict(zip(alone, self._library(alone)))
+        groups = [joined[k:k + JOINED_PIECES] for k in range(0, len(joined), JOINED_PIECES)]
+        texts = self.tokenizer.encode_batch_fast([self.between.join(g) for g in groups], add_special_tokens=False)
+        for group, text in zip(groups, texts):
+            ids = np.array(text.ids, self.id_type)
+            size, raw, start = ids.itemsize, ids.tobytes(), 0
+            for piece, end in zip(group, [*np.flatnonzero(ids == self.between_id).tolist(), len(ids)], strict=True):
+                found[piece] = raw[start * size:end * size]
+                start = end + 1
+        return found
+
+    def _is_whole(self, text: str) -> bool:
+        """Whether the cutting rule does not cover a text."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return True
+        return any(part in text for part in self.uncut)
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [None if self.whole.search(t) else self.pieces.findall(t) for t in texts]
+        cut = [None if self._is_whole(t) else self.pieces.findall(t) for t in texts]
         fresh = list(set().union(*filter(None, cut)).difference(self.known))
-        known, found = self.known, dict(zip(fresh, self._library(fresh)))
+        known, found = self.known, self._new_pieces(fresh)
         if len(known) + len(found) <= CACHED_PIECES:
             known.update(found)
         else:
