@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,12 @@ from paystream.llm.char_tagger import CharTagger, codes_of
 from paystream.llm.inputs import map_batches, read_table, small_batches
 
 KINDS = ("email", "ip", "card", "phone")
+# A run of characters that fails from its start fails from every later place in it as well, so addresses are
+# only looked for at the start of a run. That keeps the time in line with the length of a text.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"(?<![A-Za-z0-9._%+-])" + EMAIL.pattern),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -43,16 +47,27 @@ def is_valid(kind: str, found: str) -> bool:
     """The checks beyond a pattern: byte range, digit counts and check digit."""
     digits = re.sub("[^0-9]", "", found)
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in found.split(".")))
     if kind == "card":
         return 12 <= len(digits) <= 19 and passes_luhn(digits)
     return kind == "email" or 9 <= len(digits) <= 15
 
 
+def matches(kind: str, text: str) -> Iterator[re.Match]:
+    """Leftmost matches of a kind that don't overlap, before its checks."""
+    if kind != "email":
+        yield from PATTERNS[kind].finditer(text)
+    elif "@" in text:
+        end = 0
+        # The next address may begin right behind the last one, inside a run.
+        while found := EMAIL.match(text, end) or PATTERNS[kind].search(text, end):
+            yield found
+            end = found.end()
+
+
 def exact_spans(text: str) -> list[Span]:
     """Leftmost matches of each pattern that pass its checks, by start and then kind."""
-    spans = [(m.start(), m.end(), kind) for kind, pattern in PATTERNS.items()
-             if kind != "email" or "@" in text for m in pattern.finditer(text) if is_valid(kind, m[0])]
+    spans = [(m.start(), m.end(), kind) for kind in KINDS for m in matches(kind, text) if is_valid(kind, m[0])]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -91,10 +106,9 @@ def plausible(kind: str, found: str) -> bool:
 def tagged_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
     """Spans by the tagger. Where windows overlap, a character's tag comes from the one it lies deepest in."""
     where = [(k, start) for k, text in enumerate(texts) for start in windows_of(text)]
-    tags = np.zeros((0, WINDOW), np.int64)
-    for part in range(0, len(where), 512):
-        codes = np.stack([codes_of(texts[k][s:s + WINDOW], WINDOW) for k, s in where[part:part + 512]])
-        tags = np.vstack([tags, tagger.decode(codes)])
+    decoded = (tagger.decode(np.stack([codes_of(texts[k][s:s + WINDOW], WINDOW) for k, s in where[part:part + 512]]))
+               for part in range(0, len(where), 512))
+    tags = (row for rows in decoded for row in rows)
     out: list[list[Span]] = [[] for _ in texts]
     for k, own in groupby(zip(where, tags), key=lambda item: item[0][0]):
         text, depth, best = texts[k], {}, {}
@@ -124,7 +138,8 @@ def all_spans(texts: list[str], tagger: CharTagger) -> list[tuple[list[Span], li
     held = [k for k, text in enumerate(texts) if ANCHOR.search(text)]
     for k, further in zip(held, tagged_spans([texts[k] for k in held], tagger)):
         exact = exact_spans(texts[k])
-        free = [s for s in further if all(s[1] <= a or b <= s[0] for a, b, _ in exact)]
+        starts, reach = [a for a, _, _ in exact], [0, *accumulate((b for _, b, _ in exact), max)]
+        free = [s for s in further if reach[bisect_left(starts, s[1])] <= s[0]]
         out[k] = exact, sorted(exact + free, key=lambda s: (s[0], KINDS.index(s[2])))
     return out
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -236,6 +238,23 @@ def test_exact_spans_and_learnt_spans():
     assert windows and min(windows) <= 500 - personal_data.MARGIN and max(windows) + personal_data.WINDOW >= 500 + personal_data.MARGIN
 
 
+def test_exact_spans_equal_the_plain_patterns():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    draw = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(draw.choices("a1.@_- ", [3, 4, 4, 2, 1, 1, 1], k=draw.randrange(40)))
+        for kind, pattern in plain.items():
+            assert ([m.span() for m in personal_data.matches(kind, text)]
+                    == [m.span() for m in re.finditer(pattern, text)]), text
+
+
+@pytest.mark.parametrize("unit", ["7", "a", "0", "1.", "a@", "a@b.c_", "+1", "1-", "10.0.0.7 "])
+def test_exact_spans_of_a_very_long_text_take_no_longer_per_character(unit):
+    start = time.process_time()
+    personal_data.exact_spans("@" + unit * (1_000_000 // len(unit)) + "@")
+    assert time.process_time() - start < 10
+
+
 def test_tagger_learns_spans_of_held_out_texts(spark):
     draw = random.Random(2)
     number = lambda: f"+1 ({draw.randrange(200, 999)}) 555-{draw.randrange(1000, 9999)}"
