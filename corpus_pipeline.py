@@ -8,7 +8,6 @@ costs at most the stage that is running.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paystream.llm.inputs import read_table, staged
 from paystream.llm.jaccard_join import without_near_duplicates
@@ -39,8 +38,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Draw documents to the target weights; one drawn in two epochs comes twice."""
-    whole = docs.select("doc_id", "text", "lang", "source", F.struct(*docs.columns).alias("document"))
-    return mix(whole).select("document.*")
+    return mix(docs).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

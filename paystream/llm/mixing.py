@@ -8,7 +8,6 @@ documents and a prefix of one more pass, in an order drawn by a seed.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +17,9 @@ from paystream.llm.inputs import read_table, staged
 
 LEVELS = ("domain", "language", "origin")
 BUCKET_BITS = 16
+# Scripts that put no spaces between words: each character counts as a word of its own.
+UNSPACED = "\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}"
+WORDS = f"[{UNSPACED}]|[^\\s{UNSPACED}]+"
 
 
 @dataclass(frozen=True)
@@ -33,70 +35,76 @@ class Mixture:
     seed: int = 17
 
 
-def share_out(budget: float, capacity: dict[str, float], weights: dict[str, float]) -> dict[str, float]:
-    """Split a budget by weight; what one name cannot hold goes to the others by their weights."""
-    given, open_names = {}, {name for name in capacity if weights.get(name, 1) > 0}
-    while open_names:
-        total = sum(weights.get(name, 1) for name in open_names)
-        full = {name for name in open_names if budget * weights.get(name, 1) / total >= capacity[name]}
-        if not full:
-            given |= {name: budget * weights.get(name, 1) / total for name in open_names}
-            break
-        given |= {name: capacity[name] for name in full}
-        budget -= sum(capacity[name] for name in full)
-        open_names -= full
-    return {name: given.get(name, 0.0) for name in capacity}
-
-
-def leaf_budgets(capacity: dict[tuple, float], mixture: Mixture, budget: float, depth: int = 0) -> dict[tuple, float]:
-    """The budget of every leaf below a node; leaves are paths of names."""
-    if depth == len(LEVELS):
-        return {leaf: budget for leaf in capacity}
-    children: dict[str, dict[tuple, float]] = defaultdict(dict)
-    for leaf, held in capacity.items():
-        children[leaf[depth]][leaf] = held
-    shares = share_out(budget, {name: sum(below.values()) for name, below in children.items()},
-                       mixture.weights.get(LEVELS[depth], {}))
-    return {leaf: given for name, below in children.items()
-            for leaf, given in leaf_budgets(below, mixture, shares[name], depth + 1).items()}
-
-
-def described(docs: DataFrame) -> DataFrame:
-    """``docs`` with the column ``mix``: the leaf and the number of tokens, here words between spaces.
-
-    NULL languages and sources form leaves of their own; NULL texts hold one token.
+def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
+    """Leaves (the columns of LEVELS and ``tokens``) with the tokens that each may give, as ``budget``.
+
+    In each family, children are ordered by how soon they are full: by capacity
+    per weight. Running sums then tell which of them are full, and the others
+    share the rest by weight. Only one row per child takes part in this.
+    """
+    held = leaves.withColumn("capacity", F.col("tokens") * mixture.max_epochs)
+    parents = None
+    for depth, level in enumerate(LEVELS):
+        above = list(LEVELS[:depth])
+        weight = F.lit(1.0)
+        for name, value in mixture.weights.get(level, {}).items():
+            weight = F.when(F.col(level) == name, float(value)).otherwise(weight)
+        nodes = held.groupBy(*above, level).agg(F.sum("capacity").alias("capacity"))
+        nodes = (nodes.join(parents, above) if above else nodes.withColumn(
+            "budget", F.sum("capacity").over(Window.partitionBy()) / mixture.max_epochs * mixture.budget_share))
+        nodes = nodes.withColumn("weight", weight)
+        family = Window.partitionBy(*above)
+        so_far = family.orderBy(F.col("capacity") / F.col("weight"), level).rowsBetween(Window.unboundedPreceding, 0)
+        later = F.sum("weight").over(family) - F.sum("weight").over(so_far)
+        needed = F.sum("capacity").over(so_far) + later * F.col("capacity") / F.col("weight")
+        rest = F.col("budget") - F.sum(F.when(F.col("full"), F.col("capacity")).otherwise(0)).over(family)
+        share = rest * F.col("weight") / F.sum(F.when(~F.col("full"), F.col("weight"))).over(family)
+        parents = (nodes.where("weight > 0").withColumn("full", needed <= F.col("budget"))
+                   .select(*above, level, F.when(F.col("full"), F.col("capacity"))
+                           .otherwise(F.least(share, F.col("capacity"))).alias("budget")))
+    return leaves.join(parents, list(LEVELS))
+
+
+def word_count(text: Column) -> Column:
+    """Words between white space; in scripts without spaces, characters. At least one, also for NULL."""
+    return F.greatest(F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORDS)), F.lit(1))
+
+
+def described(docs: DataFrame, tokens: Column) -> DataFrame:
+    """Each row of ``docs`` as ``document``, beside ``mix``: its leaf and its number of tokens.
+
+    NULL languages and sources form leaves of their own.
     """
-    text = F.coalesce("text", F.lit(""))
-    tokens = F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1
-    domain = F.when(tokens < 200, "short").when(tokens < 2000, "article").otherwise("long")
-    return docs.withColumn("mix", F.struct(
-        domain.alias("domain"), F.coalesce("lang", F.lit("unknown")).alias("language"),
-        F.coalesce("source", F.lit("unknown")).alias("origin"), tokens.cast("bigint").alias("tokens")))
+    counted = docs.select(F.struct("*").alias("document"), tokens.cast("bigint").alias("tokens"))
+    domain = F.when(F.col("tokens") < 200, "short").when(F.col("tokens") < 2000, "article").otherwise("long")
+    return counted.select("document", F.struct(
+        domain.alias("domain"), F.coalesce("document.lang", F.lit("unknown")).alias("language"),
+        F.coalesce("document.source", F.lit("unknown")).alias("origin"), "tokens").alias("mix"))
 
 
-def draw(seed: int, epoch: Column) -> Column:
+def draw(seed: int, epoch: Column, doc_id: str = "doc_id") -> Column:
     """A document's place in the order of an epoch, from 0 up to 2^63."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, F.col("doc_id")), 1)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, F.col(doc_id)), 1)
 
 
-def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The documents drawn, once for each ``epoch`` that takes them, with their leaf and tokens in ``mix``.
+def mix(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None) -> DataFrame:
+    """The rows drawn as ``document``, once for each ``epoch`` that takes them, with leaf and tokens in ``mix``.
 
-    The tree's leaves are few and go through the driver. A leaf's last, partial
-    epoch ends at a place found in two steps, by tokens in ranges of the order
-    and then inside a single range, so that no task sees a whole leaf. Rows
-    that repeat a ``doc_id`` are drawn or left together.
+    ``tokens`` is the number of tokens of a row, above zero; by default, words
+    are counted. A leaf's last, partial epoch ends at a place found in two
+    steps, by tokens in ranges of the order and then inside a single range, so
+    that no task sees a whole leaf. Tables with a row per leaf are written
+    first, so Spark knows their size and broadcasts them only while they are
+    small. Rows that repeat a ``doc_id`` are drawn or left together. An empty
+    table gives an empty mixture; columns of any name stay in ``document``.
     """
-    spark = docs.sparkSession
     names = [f"mix.{name}" for name in LEVELS]
-    rows = described(docs)
-    found = staged(rows.select("doc_id", *names, "mix.tokens"), "mixture-rows")
-    held = {tuple(r[:-1]): r.tokens for r in found.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")).collect()}
-    budgets = leaf_budgets({leaf: n * mixture.max_epochs for leaf, n in held.items()}, mixture,
-                           mixture.budget_share * sum(held.values()))
-    plan = [(*leaf, int(given // held[leaf]), int(given % held[leaf])) for leaf, given in budgets.items()]
-    leaves = F.broadcast(spark.createDataFrame(
-        plan, ", ".join(f"{name} string" for name in LEVELS) + ", full_epochs int, rest bigint"))
+    rows = described(docs, word_count(F.col("text")) if tokens is None else tokens)
+    found = staged(rows.select("document.doc_id", *names, "mix.tokens"), "mixture-rows")
+    leaves = staged(leaf_budgets(found.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")), mixture)
+                    .withColumn("full_epochs", F.floor(F.col("budget") / F.col("tokens")).cast("int"))
+                    .select(*LEVELS, "full_epochs", F.floor(F.col("budget") - F.col("full_epochs") * F.col("tokens"))
+                            .cast("bigint").alias("rest")), "mixture-budgets")
 
     placed = (found.join(leaves, list(LEVELS)).where("rest > 0")
               .withColumn("at", draw(mixture.seed, F.col("full_epochs")))
@@ -105,20 +113,20 @@ def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     ranges = (placed.groupBy(*LEVELS, "range", "rest").agg(F.sum("tokens").alias("n"))
               .withColumn("until", F.sum("n").over(running("range"))))
     # The range in which the rest runs out, and what is left of it there.
-    cut = (ranges.where("until > rest").groupBy(*LEVELS)
-           .agg(F.min_by(F.struct("range", (F.col("rest") - F.col("until") + F.col("n")).alias("left")), "range").alias("c"))
-           .select(*LEVELS, "c.range", "c.left"))
-    inside = (placed.join(F.broadcast(cut), [*LEVELS, "range"])
+    cut = staged(ranges.where("until > rest").groupBy(*LEVELS)
+                 .agg(F.min_by(F.struct("range", (F.col("rest") - F.col("until") + F.col("n")).alias("left")), "range").alias("c"))
+                 .select(*LEVELS, "c.range", "c.left"), "mixture-ranges")
+    inside = (placed.join(cut, [*LEVELS, "range"])
               .withColumn("until", F.sum("tokens").over(running("at"))).where("until > left")
               .groupBy(*LEVELS).agg(F.min("at").alias("stop")))
-    stops = F.broadcast(staged(leaves.join(inside, list(LEVELS), "left"), "mixture-leaves")
-                        .select(F.struct(*LEVELS).alias("leaf"), "full_epochs", "stop"))
-    last = draw(mixture.seed, F.col("full_epochs")) < F.col("stop")
+    stops = (staged(leaves.join(inside, list(LEVELS), "left"), "mixture-leaves")
+             .select(F.struct(*LEVELS).alias("leaf"), "full_epochs", "stop"))
+    last = draw(mixture.seed, F.col("full_epochs"), "document.doc_id") < F.col("stop")
     return (rows.join(stops, F.struct(*names) == F.col("leaf"))
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("full_epochs"))))
-            .where((F.col("epoch") < F.col("full_epochs")) | last).drop("leaf", "full_epochs", "stop"))
+            .where((F.col("epoch") < F.col("full_epochs")) | last).select("document", "epoch", "mix"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents the default mixture draws, and in which epoch."""
-    return mix(read_table(spark, folder, "documents")).select("doc_id", "epoch", "mix.*")
+    return mix(read_table(spark, folder, "documents")).select("document.doc_id", "epoch", "mix.*")

@@ -19,7 +19,8 @@ from paystream.llm.components import components
 from paystream.llm.inputs import staged
 from paystream.llm.jaccard_join import jaccard_components
 from paystream.llm.line_crf import LineCrf, train
-from paystream.llm.mixing import Mixture, mix, share_out
+from paystream.llm.mixing import LEVELS, Mixture, leaf_budgets, mix
+from paystream.llm.mixing import draw as place_in_order
 from paystream.llm.nearest import nearest_neighbours
 from paystream.llm.quality_classifier import quality_scores
 from paystream.llm.quality_rules import keep_good_documents, quality_report, train_line_labeller
@@ -66,7 +67,7 @@ def test_each_operator_takes_odd_rows_and_empty_tables(spark, labels, texts):
     tagger = CharTagger(9)
     assert personal_data.personal_data_report(docs, tagger).count() == n
     assert personal_data.redact(docs, tagger).columns == docs.columns
-    assert mix(docs.drop("mix", "epoch")).count() <= 2 * n
+    assert mix(docs).count() <= 2 * n
     tokenizer = tokenizer_file("word_bpe_49k.json")
     packed = packing.pack(staged(packing.token_pieces(docs, tokenizer), "pieces"))
     assert packed.select("doc_id").distinct().count() == n
@@ -283,16 +284,72 @@ def test_neighbours_equal_a_full_scan(spark):
     assert hits >= 0.99 * 20 * len(got)
 
 
-def test_shortage_goes_to_siblings():
-    assert share_out(90, {"a": 10, "b": 100, "c": 100}, {"a": 1, "b": 1, "c": 1}) == {"a": 10, "b": 40, "c": 40}
-    assert share_out(50, {"a": 10, "b": 20}, {}) == {"a": 10, "b": 20}
+def plain_budgets(capacity, weights, levels, budget):
+    """Budgets of leaves (paths of names), by giving full children their capacity until none is left."""
+    if not levels:
+        return dict.fromkeys(capacity, budget)
+    children, given = defaultdict(dict), {}
+    for leaf, held in capacity.items():
+        children[leaf[-len(levels)]][leaf] = held
+    own = weights.get(levels[0], {})
+    size, still = {name: sum(below.values()) for name, below in children.items()}, {n for n in children if own.get(n, 1) > 0}
+    while still:
+        share = {name: budget * own.get(name, 1) / sum(own.get(n, 1) for n in still) for name in still}
+        full = {name for name in still if share[name] >= size[name]}
+        given |= {name: size[name] for name in full} if full else share
+        budget -= sum(size[name] for name in full)
+        still = still - full if full else set()
+    return {leaf: x for name in given for leaf, x in plain_budgets(children[name], weights, levels[1:], given[name]).items()}
+
+
+@pytest.mark.parametrize("share, epochs", [(0.1, 1), (0.8, 2), (1.5, 2), (3, 2)])
+def test_shortage_goes_to_siblings_first(spark, share, epochs):
+    draw = random.Random(share)
+    held = {(d, lang, f"s{k}"): draw.randrange(1, 900) ** 2 for d in ("short", "long") for lang in ("en", "de", "fr")
+            for k in range(draw.randrange(1, 6))}
+    mixture = Mixture({"domain": {"short": 3}, "language": {"en": 5, "fr": 0}, "origin": {"s1": 0.5}}, share, epochs)
+    table = spark.createDataFrame([(*leaf, n) for leaf, n in held.items()],
+                                  "domain string, language string, origin string, tokens bigint")
+    got = {(r.domain, r.language, r.origin): r.budget for r in leaf_budgets(table, mixture).collect()}
+    expected = plain_budgets({leaf: n * epochs for leaf, n in held.items()}, mixture.weights, LEVELS, share * sum(held.values()))
+    assert got.keys() == expected.keys() and all(math.isclose(got[leaf], expected[leaf]) for leaf in got)
+
+
+def test_mixture_draws_a_prefix_of_each_leaf(spark):
+    docs, mixture = documents(spark, [prose(k, 5 + k % 90) for k in range(400)]), Mixture(budget_share=1.3, max_epochs=2)
+    drawn = Counter((r.doc_id, r.epoch) for r in mix(docs, mixture).select("document.doc_id", "epoch").collect())
+    rows = defaultdict(list)
+    places = [place_in_order(mixture.seed, F.lit(epoch)).alias(f"at{epoch}") for epoch in (0, 1, 2)]
+    for r in docs.select("doc_id", "text", "lang", "source", *places).collect():
+        rows["short", r.lang or "unknown", r.source or "unknown"].append((r, len(r.text.split())))
+    held = {leaf: sum(n for _, n in own) for leaf, own in rows.items()}
+    budgets = plain_budgets({leaf: 2 * n for leaf, n in held.items()}, mixture.weights, LEVELS, 1.3 * sum(held.values()))
+    expected = Counter()
+    for leaf, own in rows.items():
+        full, rest = divmod(math.floor(budgets[leaf] + 1e-6), held[leaf])
+        expected.update((r.doc_id, epoch) for r, _ in own for epoch in range(full))
+        for r, n in sorted(own, key=lambda item: item[0][f"at{full}"]):
+            rest -= n
+            if rest < 0:
+                break
+            expected[r.doc_id, full] += 1
+    assert drawn == expected
 
 
 def test_mixture_meets_its_budget(spark):
     texts = [prose(k, 50) for k in range(2000)]
-    docs = documents(spark, texts).drop("mix", "epoch")
-    drawn = mix(docs, Mixture(budget_share=1.5, max_epochs=2))
+    drawn = mix(documents(spark, texts), Mixture(budget_share=1.5, max_epochs=2))
     tokens = drawn.agg(F.sum("mix.tokens")).first()[0]
-    held = sum(t.count(" ") + 1 for t in texts)
+    held = sum(len(t.split()) for t in texts)
     assert 0.98 * 1.5 * held <= tokens <= 1.5 * held
-    assert drawn.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 2
+    assert drawn.groupBy("document.doc_id").count().agg(F.max("count")).first()[0] <= 2
+
+
+def test_mixture_keeps_columns_and_counts_words_of_any_script(spark):
+    # Made-up texts: spaces, lines, a script without spaces, nothing.
+    docs = documents(spark, ["one two", "a\n" * 1000, "\u5929" * 1000, None]).withColumn("stop", F.lit(7))
+    drawn = mix(docs, Mixture(budget_share=1, max_epochs=1, weights={}))
+    assert drawn.select("document.*").columns == docs.columns
+    assert {r.doc_id: r.tokens for r in drawn.select("document.doc_id", "mix.tokens").collect()} == {0: 2, 1: 1000, 2: 1000, 3: 1}
+    given = mix(docs, Mixture(budget_share=1, max_epochs=1, weights={}), F.col("stop"))
+    assert [r.tokens for r in given.select("mix.tokens").collect()] == [7] * 4
