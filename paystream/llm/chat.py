@@ -83,43 +83,53 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
 
 class ChatReader:
-    """Reads formatted text back, segment by segment, without holding a conversation."""
+    """Finds the turns of formatted text by their marks alone, one turn at a time."""
 
     def __init__(self, template: ChatTemplate):
-        self.template = template
+        self.escape = template.escape
         self.unescape = re.compile(re.escape(template.escape) + "(.)", re.DOTALL)
-        self.roles = {pair[0]: role for role, pair in template.marks.items() if role != "other"}
-        self.other = template.marks["other"][0].split("{role}")
+        # Text without a control sign, but for escaped ones.
+        body = f"((?:[^{template.control().pattern[1:-1]}]++|{re.escape(template.escape)}.)*+)"
+        pattern = lambda mark: body.join(map(re.escape, mark.split("{role}")))
+        self.turns = [(role, opening.count("{role}"), re.compile(pattern(opening) + body + pattern(closing), re.DOTALL))
+                      for role, (opening, closing) in template.marks.items()]
 
     def plain(self, text: str) -> str:
-        return self.unescape.sub(r"\1", text) if self.template.escape in text else text
+        return self.unescape.sub(r"\1", text) if self.escape in text else text
 
-    def role(self, mark: str) -> str:
-        if mark in self.roles:
-            return self.roles[mark]
-        return self.plain(mark[len(self.other[0]):len(mark) - len(self.other[1])])
+    def first_turn(self, formatted: str) -> tuple[str, str, str] | None:
+        """Role and text of the turn at the start, and what follows it; None if no whole turn is there yet."""
+        for role, names, pattern in self.turns:
+            if found := pattern.match(formatted):
+                return self.plain(found[1]) if names else role, self.plain(found[names + 1]), formatted[found.end():]
+        return None
 
 
 def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One row per conversation, computed from its formatted segments alone.
-
-    Hashes cover the turns (role, newline, text, newline) and the text under
-    the loss mask. A hash runs over a conversation in order, so its segments
-    stream through one task, which holds a single segment at a time.
+    """One row per conversation, computed from its formatted text and loss mask alone.
+
+    The text is read as one stream, in which only the marks tell where a turn
+    begins and ends. Hashes cover the turns (role, newline, text, newline) and
+    the text under the loss mask. A hash runs over a conversation in order, so
+    its text streams through one task, which holds a single turn at a time.
+    Text behind the last whole turn, which no template with working escapes
+    leaves, raises a ValueError.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, current, done = ChatReader(template), None, []
+        reader, current, done, unread = ChatReader(template), None, [], ""
         schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
                             ("loss_chars", pa.int64()), ("loss_sha256", pa.string()),
                             ("formatted_chars", pa.int64()), ("valid", pa.bool_())])
 
         def finish() -> None:
+            if unread:
+                raise ValueError(f"conversation {current['conv_id']} ends in text that is no turn")
             done.append({**current, "turns_sha256": current["turns_sha256"].hexdigest(),
                          "loss_sha256": current["loss_sha256"].hexdigest()})
 
         for batch in batches:
-            for conv_id, segment, content, in_loss, valid in zip(*(
-                    batch.column(c).to_pylist() for c in ("conv_id", "segment", "content", "in_loss", "valid_order"))):
+            for conv_id, content, in_loss, valid in zip(*(
+                    batch.column(c).to_pylist() for c in ("conv_id", "content", "in_loss", "valid_order"))):
                 if current is None or current["conv_id"] != conv_id:
                     if current:
                         finish()
@@ -127,15 +137,15 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
                                "loss_sha256": hashlib.sha256(), "formatted_chars": 0, "valid": True}
                 current["formatted_chars"] += len(content)
                 current["valid"] &= valid
-                if segment == 0:
+                if in_loss:
+                    learnt = reader.plain(content)
+                    current["loss_chars"] += len(learnt)
+                    current["loss_sha256"].update(learnt.encode())
+                unread += content
+                while turn := reader.first_turn(unread):
+                    role, text, unread = turn
                     current["n_turns"] += 1
-                    current["turns_sha256"].update(f"{reader.role(content)}\n".encode())
-                elif segment == 1:
-                    text = reader.plain(content)
-                    current["turns_sha256"].update(f"{text}\n".encode())
-                    if in_loss:
-                        current["loss_chars"] += len(text)
-                        current["loss_sha256"].update(text.encode())
+                    current["turns_sha256"].update(f"{role}\n{text}\n".encode())
             if done:
                 yield pa.RecordBatch.from_pylist(done, schema)
                 done = []

@@ -183,6 +183,15 @@ def test_chat_turns_survive_control_strings(spark):
     assert [got[k].valid for k in (1, 2, 3)] == [True, False, False]
 
 
+def test_turns_are_found_by_their_marks():
+    # Made-up turns; the second stream lacks the escapes that the first one has.
+    reader = chat.ChatReader(chat.ChatTemplate())
+    assert reader.first_turn("<s>a\\</s>\\[INST]b</s>[INST]c") == ("assistant", "a</s>[INST]b", "[INST]c")
+    assert reader.first_turn("<s>a</s>[INST]b</s>[INST]c") == ("assistant", "a", "[INST]b</s>[INST]c")
+    assert reader.first_turn("[ROLE]to\\[ol[TEXT]x[/ROLE]") == ("to[ol", "x", "")
+    assert reader.first_turn("<s>a") is None
+
+
 def test_similar_sets_share_a_signature():
     draw = np.random.default_rng(1)
     for size, share in [(size, share) for size in [*range(1, 60), 300, 2000] for share in (0, 0.3, 0.6, 0.9, 1)]:
