@@ -72,14 +72,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 20) -> D
     """The ``k`` rows with the largest inner product for each query row, itself left out.
 
     ``vectors`` holds ``vec_id`` and ``embedding``. NULL and zero vectors and
-    those with NULL or non-finite parts take no part. Ties go to the smaller
-    id. Equal vectors are searched once, so a vector that many rows share costs
-    no more than any other.
+    those with NULL or non-finite parts take no part, nor do vectors of another
+    length than most. Ties go to the smaller id. Equal vectors are searched
+    once, so a vector that many rows share costs no more than any other. Rows
+    that repeat an id count one by one. An empty table has no neighbours.
     """
     parts = F.col("embedding")
     finite = ~F.exists(parts, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     clean = staged(vectors.select("vec_id", "embedding", is_query.alias("is_query")).where(
         F.col("vec_id").isNotNull() & finite & F.exists(parts, lambda x: x != 0)), "vectors")
+    usual = clean.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    clean = clean.where(F.size("embedding") == (usual.size if usual else 0))
     distinct = staged(clean.groupBy("embedding").agg(
         F.min("vec_id").alias("vector_id"), F.max("is_query").alias("is_query")), "distinct-vectors")
     members = staged(clean.join(distinct.select("embedding", "vector_id"), "embedding")

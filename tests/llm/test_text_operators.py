@@ -280,7 +280,7 @@ def test_neighbours_equal_a_full_scan(spark):
     vectors = np.round(draw.normal(size=(400, 16)), 3)
     vectors[100:220] = vectors[5]  # many copies of one vector
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
-    odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (920, [None] * 16)]
+    odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (920, [None] * 16), (940, [1.0] * 3)]
     got = defaultdict(list)
     table = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>")
     for r in nearest_neighbours(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
