@@ -66,8 +66,15 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def word_count(text: Column) -> Column:
-    """Words between white space; in scripts without spaces, characters. At least one, also for NULL."""
-    return F.greatest(F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORDS)), F.lit(1))
+    """About the number of words; in scripts without spaces, of characters. At least one, also for NULL.
+
+    Mostly Latin texts count by their spaces and line ends, which is far
+    cheaper than a pattern; the pattern reads the others.
+    """
+    text = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \n"))
+    gaps = sum(F.length(text) - F.length(F.replace(text, F.lit(sign))) for sign in (" ", "\n"))
+    other = F.octet_length(text) > 1.2 * F.length(text)
+    return F.when(other, F.greatest(F.regexp_count(text, F.lit(WORDS)), F.lit(1))).otherwise(gaps + 1)
 
 
 def described(docs: DataFrame, tokens: Column) -> DataFrame:
