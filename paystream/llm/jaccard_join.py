@@ -21,6 +21,7 @@ from paystream.llm.shingles import ODD, RANGE_BITS, Signatures, linked, scramble
 
 FREQUENT_SHARE = 0.002
 CHUNK_SETS = 1000
+PIVOTS = 50
 LAST_ID = (1 << 62) - 1
 
 
@@ -80,50 +81,39 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     pa.array(np.concatenate([s for s, _ in signed]).view(np.int64)), pa.array(hashes.view(np.int64)),
                     pa.array(np.concatenate([n for _, n in signed]))], names=["signature", "hash", "needed"])
 
-    # Leaders are found and joined back over one and the same shuffle. They grow
-    # with the documents, so they are never broadcast.
-    signed = staged(docs.select("text").mapInArrow(sign, "signature bigint, hash bigint, needed int"), "set-signatures")
-    # Both read the same columns with the same filters, or Spark would shuffle for each of them.
-    dealt = signed.where("signature is not null and hash is not null and needed is not null").repartition("signature")
-    leaders = (dealt.groupBy("signature").agg(F.min("hash").alias("leader"), F.max("hash").alias("last"), F.max("needed").alias("most"))
-               .where("leader != last and most > 0").select("signature", "leader"))
-    return components(telling_edges(dealt.join(leaders.hint("merge"), "signature")))
+    # Most signatures belong to one set alone. Those leave in the only shuffle that all of them take part in.
+    every = Window.partitionBy("signature")
+    shared_ones = (docs.select("text").mapInArrow(sign, "signature bigint, hash bigint, needed int")
+                   .withColumns({"first": F.min("hash").over(every), "last": F.max("hash").over(every), "holders": F.count("*").over(every)})
+                   .where("first != last").drop("first", "last"))
+    return components(telling_edges(shared_ones))
 
 
 def telling_edges(shared: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` from sets to leaders, without those that only unlike sets need.
+    """Edges ``a``, ``b`` that join similar sets, without most of those that only unlike sets need.
 
-    ``shared`` has the ``signature``, ``hash``, ``needed`` and ``leader`` of every
+    ``shared`` has the ``signature``, ``hash``, ``needed`` and ``holders`` of every
     signature that several sets have. Two similar sets have at least ``needed``
     of them in common. A set that shares fewer in all is similar to none. Any
-    other may leave its loosest leaders, as long as that costs less than half
-    of the needed signatures: two similar sets then still keep one in common,
-    and with it a leader. Without this, passages that documents share would
-    chain most of a large corpus into one group.
+    other may leave its most frequent ones, all but one of the needed: the
+    rarest signature that two similar sets have in common stays in both.
+    Without this, passages that documents share would chain most of a large
+    corpus into one group.
     """
     own = Window.partitionBy("hash", "range")
-    ties = (shared.distinct().withColumn("range", F.col("signature").bitwiseAND((1 << RANGE_BITS) - 1))
-            .groupBy("hash", "range", "needed", "leader").agg(F.count("*").alias("n")))
-    left = F.sum(F.when(F.col("hash") != F.col("leader"), F.col("n")).otherwise(0)).over(
-        own.orderBy("n", "leader").rowsBetween(Window.unboundedPreceding, 0))
-    return (ties.withColumn("total", F.sum("n").over(own)).withColumn("left", left)
-            .where("hash != leader and total >= needed and 2 * left >= needed")
-            .select(F.col("hash").alias("a"), F.col("leader").alias("b")))
+    telling = (shared.distinct().withColumn("range", F.col("signature").bitwiseAND((1 << RANGE_BITS) - 1))
+               .withColumn("total", F.count("*").over(own))
+               .withColumn("place", F.row_number().over(own.orderBy("holders", "signature")))
+               .where("place <= total - needed + 1").select("signature", "hash"))
+    return (telling.select(F.col("hash").alias("a"), F.min("hash").over(Window.partitionBy("signature")).alias("b"))
+            .where("a != b"))
 
 
-def links_in_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that join all linked documents of each group; not every pair is listed.
+def links(docs: DataFrame, tasks: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all linked documents of each task; not every pair is listed.
 
-    ``members`` holds ``doc_id`` and ``root``. A large group is cut into chunks,
-    and a task takes each two of them, so that no task holds more than
-    2 * CHUNK_SETS sets.
+    ``tasks`` holds a ``doc_id`` for every task (``root``, ``i``, ``j``) that the document takes part in.
     """
-    chunks = members.groupBy("root").agg(F.ceil(F.count("*") / CHUNK_SETS).cast("int").alias("chunks")).where("root is not null")
-    other = F.explode(F.when(F.col("chunks") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda x: x != F.col("own"))))
-    tasks = (members.join(chunks, "root").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
-             .withColumn("other", other)
-             .select("doc_id", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     key = ["root", "i", "j"]
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,6 +132,56 @@ def links_in_groups(docs: DataFrame, members: DataFrame, size: int, percent: int
             .mapInArrow(link, "a bigint, b bigint"))
 
 
+def chunks_with_pivots(members: DataFrame) -> DataFrame:
+    """Tasks of about CHUNK_SETS sets, each with all sets of a small group or a part of a large one.
+
+    About PIVOTS sets of a large group are in all of its tasks. Through them,
+    near copies in different tasks are joined without being compared.
+    """
+    groups = members.groupBy("root").agg(F.count("*").alias("n")).where("root is not null")
+    chunks = F.ceil(F.col("n") / CHUNK_SETS).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), chunks).cast("int")
+    pivot = (chunks > 1) & (F.pmod(F.xxhash64("root", "doc_id"), F.ceil(F.col("n") / PIVOTS)) == 0)
+    return members.join(groups, "root").select(
+        "doc_id", "root", F.explode(F.when(pivot, F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(own))).alias("i"), F.lit(0).alias("j"))
+
+
+def open_pairs(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Tasks for the pairs of large groups that ``chunks_with_pivots`` left open.
+
+    ``found`` has the components so far (``node``, ``component``). The sets of a group's largest
+    component need no comparison with each other. The rest is cut into chunks
+    that meet each other and all chunks of that component, so the copies of
+    a text grow with the number of sets outside it, not with the group.
+    """
+    counts = (members.join(found, F.col("doc_id") == F.col("node"), "left").groupBy("root", F.coalesce("component", "doc_id").alias("component"))
+              .agg(F.count("*").alias("n")))
+    largest = (counts.groupBy("root").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("all"))
+               .where((F.col("all") > CHUNK_SETS) & (F.col("all") > F.col("top.n")))
+               .select("root", F.col("top.component").alias("main"), F.ceil(F.col("top.n") / CHUNK_SETS).cast("int").alias("mains"),
+                       F.ceil((F.col("all") - F.col("top.n")) / CHUNK_SETS).cast("int").alias("rests")))
+    in_main = F.coalesce("component", "doc_id") == F.col("main")
+    mark = F.xxhash64("doc_id")
+    own = F.when(in_main, F.col("rests") + F.pmod(mark, "mains")).otherwise(F.pmod(mark, "rests")).cast("int")
+    met = F.sequence(F.lit(0), F.col("rests") - 1 + F.when(in_main, 0).otherwise(F.col("mains")))
+    return (members.join(largest, "root").join(found, F.col("doc_id") == F.col("node"), "left")
+            .withColumn("own", own).withColumn("other", F.explode(met)).where("own != other")
+            .select("doc_id", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+
+def linked_in_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node`` and ``root`` (the smallest id reachable by links) of all linked documents of each group.
+
+    ``members`` holds ``doc_id`` and ``root``. No task holds many more than 2 * CHUNK_SETS sets.
+    """
+    texts = staged(docs.join(members.select("doc_id").hint("merge"), "doc_id"), "similar-texts")
+    found = components(links(texts, chunks_with_pivots(members), size, percent))
+    pairs = staged(open_pairs(members, found.withColumnRenamed("root", "component")), "open-pairs")
+    if pairs.isEmpty():
+        return found
+    return components(links(texts, pairs, size, percent).union(found))
+
+
 def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, for every document.
 
@@ -157,7 +197,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     groups = similar_groups(docs, size, percent)
     members = staged(first.join(groups, F.col("hash") == F.col("node"))
                      .select(F.col("first_id").alias("doc_id"), "root"), "similar-sets")
-    found = components(links_in_groups(docs, members, size, percent))
+    found = linked_in_groups(docs, members, size, percent)
     firsts = first.join(found, F.col("first_id") == F.col("node"), "left").select(
         *same, F.coalesce("root", "first_id").alias("component_id"))
     return described.join(firsts, same, "left").select(

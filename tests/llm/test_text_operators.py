@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paystream.llm import chat, huffman, packing, personal_data, shingles, toxicity
+from paystream.llm import chat, huffman, jaccard_join, packing, personal_data, shingles, toxicity
 from paystream.llm.char_tagger import CharTagger
 from paystream.llm.components import components
 from paystream.llm.inputs import staged
@@ -226,6 +226,22 @@ def test_components_equal_all_pairs(spark):
     assert got == {k: (len(sets[k]), root[k]) for k in range(len(texts))}
 
 
+def test_near_copies_of_a_large_group_are_not_all_compared(spark, monkeypatch):
+    """Copies of a text sent to tasks grow with the sets that no link reaches, not with the group."""
+    monkeypatch.setattr(jaccard_join, "CHUNK_SETS", 20)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 5)
+    links, sent = jaccard_join.links, []
+    monkeypatch.setattr(jaccard_join, "links", lambda texts, tasks, *rest: sent.append(tasks.count()) or links(texts, tasks, *rest))
+    base, texts = prose(1, 300).split(), []
+    for k in range(200):
+        # Five words in a row differ in most copies; every fortieth has more changes and is linked to none.
+        changed = range(0, 300, 9) if k % 40 == 39 else range(k, k + 5)
+        texts.append(" ".join(f"{w}{k}" if at in changed else w for at, w in enumerate(base)))
+    got = {r.doc_id: r.component_id for r in jaccard_components(documents(spark, texts)).collect()}
+    assert got == {k: k if k % 40 == 39 else 0 for k in range(200)}
+    assert sum(sent) < 3 * len(texts)
+
+
 @pytest.mark.parametrize("edges, roots", [
     ([], {}),
     ([(3, 3)], {}),
