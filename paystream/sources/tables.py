@@ -16,6 +16,7 @@ from paystream.schemas import MESSAGE_SCHEMA, METRICS_SCHEMA, PAYMENT_SCHEMA
 MESSAGES = "payment_messages"
 PAYMENTS = "payments"
 METRICS = "payment_metrics"
+LANDED_ROWS = 50_000
 
 SCHEMAS = {MESSAGES: MESSAGE_SCHEMA, PAYMENTS: PAYMENT_SCHEMA, METRICS: METRICS_SCHEMA}
 
@@ -59,6 +60,15 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return stream_parquet(spark, table_path(folder, name), schema or SCHEMAS[name])
 
 
+def land(records: DataFrame, folder: str) -> None:
+    """Append records to a folder that a stream reads, in files of at most LANDED_ROWS rows.
+
+    One task reads a row group whole. A span of time often lies in a single
+    file of a table; written as one file again, it would be decoded on one core.
+    """
+    records.write.mode("append").option("maxRecordsPerFile", LANDED_ROWS).parquet(folder)
+
+
 def materialize(frame: DataFrame, folder: str, schema: StructType | None = None) -> DataFrame:
     """Write ``frame`` once to ``folder`` and return it read back.
 

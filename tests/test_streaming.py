@@ -14,13 +14,14 @@ from conftest import rows_of, ts
 
 from paystream.operators.windows import window_metrics
 from paystream.schemas import MESSAGE_SCHEMA, PAYMENT_SCHEMA
+from paystream.sources import tables
 from paystream.sources.store import ParquetTable, ensure_metrics_table, read_metrics
-from paystream.sources.tables import stream_parquet
+from paystream.sources.tables import land, stream_parquet
 from paystream.sources.topics import FolderTopic, read_records
 from paystream.streaming.job import (
     run_until_done, start_exactly_once_stream, start_metrics_folder_stream, start_metrics_stream, start_payment_stream,
 )
-from paystream.streaming.jobs import stream_lost_payments_job
+from paystream.streaming.jobs import in_arrivals, stream_lost_payments_job
 from paystream.streaming.late import LateRouter, reconcile, start_late_routing
 from paystream.streaming.sinks import AlertSink, DebugSink, MetricsSink
 
@@ -233,6 +234,21 @@ def test_lost_payments_include_those_that_arrive_after_their_window_closed(spark
         ("HDFC", at(0), at(10), True, 1, 0, 12.0), ("HDFC", at(50), at(60), False, 1, 0, 13.0)}
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_arrivals_of_one_file_land_in_files_that_several_cores_read(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(tables, "LANDED_ROWS", 10)
+    times = [None, *(datetime(2026, 3, 2) + timedelta(seconds=k) for k in range(90))]
+    spark.createDataFrame([(k, t) for k, t in enumerate(times)], "k int, broker_time timestamp").coalesce(1).write.parquet(str(tmp_path / "records"))
+    parts = in_arrivals(spark.read.parquet(str(tmp_path / "records")), count)
+    assert [sorted(r.k for r in part.collect()) for part in parts] == [
+        [k for k in range(91) if max(k - 1, 0) * count // 90 == part] for part in range(count)]
+    for part in parts:
+        land(part, str(tmp_path / "landing"))
+    files = list((tmp_path / "landing").glob("*.parquet"))
+    assert sum(pq.read_metadata(f).num_rows for f in files) == 91
+    assert max(pq.read_metadata(f).num_rows for f in files) == 10
+
+
 def land_records(spark, landing, rows):
     """Made-up raw records: (offset, payment id, second, status)."""
     spark.createDataFrame([("payments.raw", 0, offset, None, b"HDFC", json.dumps(
