@@ -18,7 +18,7 @@ from paystream.plans.reports import alerts_from_records, payments
 from paystream.schemas import DEBUG_SCHEMA, MESSAGE_SCHEMA, METRICS_SCHEMA
 from paystream.session import work_folder
 from paystream.sources.store import ParquetTable, ensure_metrics_table, read_metrics
-from paystream.sources.tables import MESSAGES, PAYMENTS, stream_parquet, stream_table
+from paystream.sources.tables import MESSAGES, PAYMENTS, land, stream_parquet, stream_table
 from paystream.sources.topics import FolderTopic, publish, read_records, stream_messages
 from paystream.sources.wire import ALERT_TOPIC, RAW_TOPIC, decode_payments, encode_payments
 from paystream.streaming.job import (
@@ -117,8 +117,11 @@ def in_arrivals(records: DataFrame, count: int) -> list[DataFrame]:
     first, last = records.agg(F.min(micros), F.max(micros)).first()
     if first is None:
         return [records]
-    arrival = F.coalesce(F.floor((micros - first) * count / (last - first + 1)), F.lit(0))
-    return [records.where(arrival == k) for k in range(count)]
+    # Plain bounds on the column let a reader skip the row groups of other arrivals.
+    time, span = F.col("broker_time"), last - first + 1
+    bounds = [F.timestamp_micros(F.lit(first - -k * span // count)) for k in range(count + 1)]
+    spans = [(time >= start) & (time < end) for start, end in zip(bounds, bounds[1:])]
+    return [records.where(spans[0] | time.isNull()), *map(records.where, spans[1:])]
 
 
 def stream_lost_payments_job(spark: SparkSession, folder: str, arrivals: int = 6) -> DataFrame:
@@ -133,7 +136,7 @@ def stream_lost_payments_job(spark: SparkSession, folder: str, arrivals: int = 6
     store = ParquetTable(work_folder(spark, "lost-metrics"))
     ensure_metrics_table(spark, store)
     for part in in_arrivals(records, arrivals):
-        part.write.mode("append").parquet(landing)
+        land(part, landing)
         with state_partitions(spark):
             run_until_done(start_payment_stream(stream_parquet(spark, landing, MESSAGE_SCHEMA),
                                                 [MetricsSink(store)], checkpoint))
