@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystream.llm.huffman import HuffmanCode, code_lengths
-from paystream.llm.inputs import map_batches, read_table, staged
+from paystream.llm.inputs import map_batches, read_table, small_batches, staged
 from paystream.llm.tokens import cached_tokenizer, id_type, release_tokenizers, tokenizer_file
 from paystream.session import work_folder
 
@@ -47,8 +47,9 @@ def id_counts(tokens: DataFrame, kind: str) -> np.ndarray:
         release_tokenizers()
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
+            for part in small_batches(batch):
+                ids = np.frombuffer(b"".join(part.column("ids").to_pylist()), kind)
+                found = np.bincount(ids, minlength=len(total))
                 found[:len(total)] += total
                 total = found
         used = np.flatnonzero(total)

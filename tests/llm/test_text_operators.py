@@ -146,6 +146,20 @@ def test_cached_ids_equal_the_library(name):
     assert tokenizer.encode(texts) == tokenizer._library(texts)
 
 
+def test_a_repeated_piece_is_looked_up_once_a_batch():
+    class Counted(dict):
+        reads = 0
+
+        def __getitem__(self, key):
+            self.reads += 1
+            return super().__getitem__(key)
+
+    tokenizer, texts = CachedTokenizer(tokenizer_file("byte_bpe_50k.json")), ["the sun isn't up, " * 500] * 4
+    tokenizer.known = Counted(tokenizer.known)
+    assert tokenizer.encode(texts) == tokenizer._library(texts)
+    assert tokenizer.known.reads <= 10
+
+
 @pytest.mark.parametrize("n,kinds", [(0, 3), (1, 1), (64, 2), (65, 9), (5000, 3000), (200_000, 40_000)])
 def test_huffman_round_trip(n, kinds):
     draw = np.random.default_rng(n)
